@@ -1,0 +1,234 @@
+"""Blocked all-pairs work: top-n per row of a left table over a right table.
+
+Scoring every user against every movie is quadratic, so it is tiled. Users are hashed into
+``ceil(U / block)`` blocks and movies into ``ceil(M / block)`` blocks; each user row is
+replicated once per movie block and each movie row once per user block, and the two sides
+meet in a co-grouped ``applyInPandas`` keyed by the (user block, movie block) cell. One task
+scores one cell with NumPy and emits only each user's best ``n`` movies of that cell, so the
+shuffle carries factors and exclusions in and ``n`` rows per user per movie block out - never
+the full pair set. A per-user window then merges the cell results (at most ``n`` per movie
+block per user).
+
+Cells are bounded by the block size whatever the key distribution: a user with a huge
+history contributes at most one block's worth of excluded pairs to any cell.
+
+Scores are formed with the same operation order as the relational expression
+(``((mu + b_u) + b_i) + dot`` with the dot product summed term by term from 0.0), so the blocked
+and the relational paths agree to the bit.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+DEFAULT_BLOCK = 2048
+
+
+def _block_of(id_col: str, n_blocks: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(id_col)), F.lit(n_blocks)).cast("int")
+
+
+def _n_blocks(n_rows: int, block: int) -> int:
+    return max(1, math.ceil(n_rows / block))
+
+
+def _matrix(features: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Stack feature arrays into a float64 matrix (rows padded with 0) and their usable
+    lengths (-1 for NULL features or features holding a NULL)."""
+    n = len(features)
+    lengths = np.full(n, -1, dtype=np.int64)
+    vals = features.to_numpy()
+    width = 0
+    rows = []
+    for i, v in enumerate(vals):
+        if v is None:
+            rows.append(None)
+            continue
+        obj = np.asarray(v, dtype=object)
+        if any(x is None for x in obj):
+            rows.append(None)
+            continue
+        # Arrow hands NULL elements of a float list to pandas as NaN.
+        arr = np.asarray(v, dtype=np.float32).astype(np.float64)
+        if np.isnan(arr).any():
+            rows.append(None)
+            continue
+        rows.append(arr)
+        lengths[i] = len(arr)
+        width = max(width, len(arr))
+    mat = np.zeros((n, width), dtype=np.float64)
+    for i, arr in enumerate(rows):
+        if arr is not None and len(arr):
+            mat[i, : len(arr)] = arr
+    return mat, lengths
+
+
+def _dot_by_length(P, lp, Q, lq) -> np.ndarray:
+    """Pairwise dot products, term by term from 0.0, only where both lengths are equal and
+    usable; 0 elsewhere."""
+    out = np.zeros((P.shape[0], Q.shape[0]), dtype=np.float64)
+    for length in np.unique(lp[lp >= 0]):
+        ui = np.nonzero(lp == length)[0]
+        mi = np.nonzero(lq == length)[0]
+        if len(ui) == 0 or len(mi) == 0:
+            continue
+        acc = np.zeros((len(ui), len(mi)), dtype=np.float64)
+        for k in range(int(length)):
+            acc = acc + np.multiply.outer(P[ui, k], Q[mi, k])
+        out[np.ix_(ui, mi)] = acc
+    return out
+
+
+def _norms(M, lengths) -> np.ndarray:
+    out = np.zeros(M.shape[0], dtype=np.float64)
+    for i in range(M.shape[0]):
+        acc = 0.0
+        for k in range(max(int(lengths[i]), 0)):
+            acc = acc + M[i, k] * M[i, k]
+        out[i] = math.sqrt(acc)
+    return out
+
+
+def _top_n_mask(S: np.ndarray, n: int) -> np.ndarray:
+    """Boolean mask of each row's ``n`` best entries: highest score, ties to the lower
+    column (columns are in ascending id order). ``-inf`` marks excluded entries."""
+    rows, cols = S.shape
+    if cols == 0:
+        return np.zeros_like(S, dtype=bool)
+    k = min(n, cols)
+    kth = np.partition(S, cols - k, axis=1)[:, cols - k]
+    gt = S > kth[:, None]
+    eq = S == kth[:, None]
+    need = k - gt.sum(axis=1)
+    take_eq = eq & (np.cumsum(eq, axis=1) <= need[:, None])
+    return (gt | take_eq) & np.isfinite(S)
+
+
+def _scorer(mode: str, mu: float, lo: float, hi: float, n: int):
+    out_cols = ["user_id", "movie_id", "score"]
+
+    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        users = left[left["kind"] == 0].drop_duplicates("user_id")
+        if len(users) == 0 or len(right) == 0:
+            return pd.DataFrame({c: pd.Series(dtype="int64" if c != "score" else "float64")
+                                 for c in out_cols})
+        users = users.sort_values("user_id")
+        movies = right.drop_duplicates("movie_id").sort_values("movie_id")
+        uids = users["user_id"].to_numpy(dtype=np.int64)
+        mids = movies["movie_id"].to_numpy(dtype=np.int64)
+        P, lp = _matrix(users["features"])
+        Q, lq = _matrix(movies["features"])
+        dot = _dot_by_length(P, lp, Q, lq)
+        if mode == "biased":
+            bu = users["bias"].fillna(0.0).to_numpy(dtype=np.float64)
+            bi = movies["bias"].fillna(0.0).to_numpy(dtype=np.float64)
+            raw = ((mu + bu)[:, None] + bi[None, :]) + dot
+            S = np.where(np.isnan(raw), raw, np.clip(raw, lo, hi))
+        else:
+            S = dot / np.multiply.outer(_norms(P, lp), _norms(Q, lq))
+            S = np.where(np.equal.outer(uids, mids), -np.inf, S)
+        seen = left[left["kind"] == 1]
+        if len(seen):
+            r = pd.Index(uids).get_indexer(seen["user_id"].to_numpy(dtype=np.int64))
+            c = pd.Index(mids).get_indexer(seen["movie_id"].to_numpy(dtype=np.int64))
+            ok = (r >= 0) & (c >= 0)
+            S[r[ok], c[ok]] = -np.inf
+        ri, ci = np.nonzero(_top_n_mask(S, n))
+        return pd.DataFrame({"user_id": uids[ri], "movie_id": mids[ci], "score": S[ri, ci]})
+
+    return run
+
+
+_SCORE_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("movie_id", T.LongType()),
+    T.StructField("score", T.DoubleType()),
+])
+
+_LEFT_COLS = ["ub", "mb", "kind", "user_id", "movie_id", "bias", "features"]
+
+
+def _layout(left: DataFrame, right: DataFrame, exclude: DataFrame | None, block: int):
+    n_left = left.count()
+    n_right = right.count()
+    bu, bm = _n_blocks(n_left, block), _n_blocks(n_right, block)
+    mb_all = F.explode(F.sequence(F.lit(0), F.lit(bm - 1)))
+    ub_all = F.explode(F.sequence(F.lit(0), F.lit(bu - 1)))
+    lrows = left.select(
+        _block_of("user_id", bu).alias("ub"), mb_all.alias("mb"), F.lit(0).alias("kind"),
+        F.col("user_id").alias("user_id"), F.lit(None).cast("long").alias("movie_id"),
+        F.col("bias").cast("double").alias("bias"), F.col("features").alias("features"),
+    )
+    if exclude is not None:
+        ex = exclude.select(
+            _block_of("user_id", bu).alias("ub"), _block_of("movie_id", bm).alias("mb"),
+            F.lit(1).alias("kind"), "user_id", "movie_id",
+            F.lit(None).cast("double").alias("bias"),
+            F.lit(None).cast(lrows.schema["features"].dataType).alias("features"),
+        )
+        lrows = lrows.unionByName(ex)
+    rrows = right.select(
+        ub_all.alias("ub"), _block_of("movie_id", bm).alias("mb"),
+        F.col("movie_id").alias("movie_id"), F.col("bias").cast("double").alias("bias"),
+        F.col("features").alias("features"),
+    )
+    return lrows, rrows
+
+
+def blocked_top_n(left: DataFrame, right: DataFrame, exclude: DataFrame | None, n: int, *,
+                  mode: str = "biased", mu: float = 0.0, lo: float = 1.0, hi: float = 5.0,
+                  block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Top ``n`` right rows per left row by score, ties to the smaller right id.
+
+    ``left``:  ``(user_id, bias, features)`` - the rows to serve
+    ``right``: ``(movie_id, bias, features)`` - the candidates
+    ``exclude``: ``(user_id, movie_id)`` pairs that must not be returned (already seen)
+    ``mode``: 'biased' scores ``clip(mu + b_u + b_i + p . q)``; 'cosine' scores the cosine of
+    the two feature vectors and never pairs an id with itself.
+
+    Returns ``(user_id, rank INT, movie_id, score)``."""
+    lrows, rrows = _layout(left, right, exclude, block)
+    scored = lrows.groupBy("ub", "mb").cogroup(rrows.groupBy("ub", "mb")).applyInPandas(
+        _scorer(mode, mu, lo, hi, n), _SCORE_SCHEMA
+    )
+    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id").asc())
+    return (
+        scored.withColumn("rank", F.row_number().over(w).cast("int"))
+        .where(F.col("rank") <= n)
+        .select("user_id", "rank", "movie_id", "score")
+    )
+
+
+def _unseen_pairs(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    users = np.unique(left.loc[left["kind"] == 0, "user_id"].to_numpy(dtype=np.int64))
+    mids = np.unique(right["movie_id"].to_numpy(dtype=np.int64))
+    keep = np.ones((len(users), len(mids)), dtype=bool)
+    seen = left[left["kind"] == 1]
+    if len(seen) and len(users) and len(mids):
+        r = pd.Index(users).get_indexer(seen["user_id"].to_numpy(dtype=np.int64))
+        c = pd.Index(mids).get_indexer(seen["movie_id"].to_numpy(dtype=np.int64))
+        ok = (r >= 0) & (c >= 0)
+        keep[r[ok], c[ok]] = False
+    ri, ci = np.nonzero(keep)
+    return pd.DataFrame({"user_id": users[ri], "movie_id": mids[ci]})
+
+
+def blocked_unseen_pairs(users: DataFrame, movies: DataFrame, seen: DataFrame,
+                         block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Every (user, movie) pair not in ``seen``, built cell by cell: each task masks its
+    block's seen pairs locally instead of shuffling all pairs into an anti join."""
+    left = users.select("user_id", F.lit(None).cast("double").alias("bias"),
+                        F.lit(None).cast("array<float>").alias("features"))
+    right = movies.select("movie_id", F.lit(None).cast("double").alias("bias"),
+                          F.lit(None).cast("array<float>").alias("features"))
+    lrows, rrows = _layout(left, right, seen, block)
+    schema = T.StructType([T.StructField("user_id", T.LongType()),
+                           T.StructField("movie_id", T.LongType())])
+    return lrows.groupBy("ub", "mb").cogroup(rrows.groupBy("ub", "mb")).applyInPandas(
+        _unseen_pairs, schema)
