@@ -198,3 +198,24 @@ SELECT movie_id, title, count(*) AS n_users,
        count(*) / (SELECT count(DISTINCT user_id) FROM ratings) AS share_of_users
 FROM r GROUP BY movie_id, title
 """
+
+SIMILAR_MOVIES_SQL = f"""
+WITH rk AS (SELECT rank FROM model_registry WHERE model_name = '{SERVING_MODEL_NAME}'
+            ORDER BY created_at DESC LIMIT 1),
+v AS (SELECT DISTINCT f.movie_id, f.features FROM movie_factors f JOIN movies m ON m.movie_id = f.movie_id
+      WHERE f.model_name = '{SERVING_MODEL_NAME}' AND f.features IS NOT NULL
+        AND list_count(f.features) = len(f.features) AND len(f.features) = (SELECT rank FROM rk)
+        AND list_bool_or(list_transform(f.features, lambda x: x <> 0))),
+n AS (SELECT movie_id, features,
+             sqrt(list_reduce(list_transform(features, lambda x: x::DOUBLE * x::DOUBLE),
+                              lambda a, b: a + b)) AS norm FROM v),
+s AS (SELECT a.movie_id, b.movie_id AS similar_movie_id,
+             list_reduce(list_transform(range(len(a.features)),
+                 lambda i: a.features[i + 1]::DOUBLE * b.features[i + 1]::DOUBLE),
+                 lambda x, y: x + y) / (a.norm * b.norm) AS similarity
+      FROM n a JOIN n b ON a.movie_id <> b.movie_id),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_movie_id)
+                     AS INT) AS rank FROM s)
+SELECT r.movie_id, r.rank, r.similar_movie_id, coalesce(m.title, 'Unknown') AS similar_title, r.similarity
+FROM r LEFT JOIN movies m ON m.movie_id = r.similar_movie_id WHERE r.rank <= 10
+"""

@@ -251,7 +251,7 @@ def regularized_biases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Factor-model settings used by the jobs below; rank 100 is the model's documented default.
-FIT_PARAMS = training.FitParams(rank=100, max_iter=20, reg=0.15, seed=42)
+FIT_PARAMS = training.FitParams(rank=100, max_iter=20, reg=0.5, seed=42)
 
 
 def _split(t: TableFolder):
@@ -323,7 +323,7 @@ def fold_in_new_users(spark: SparkSession, folder: str, model_name: str = SERVIN
 
 def periodic_retrain(spark: SparkSession, folder: str, model_name: str = SERVING_MODEL,
                      n: int = DEFAULT_N,
-                     params: training.FitParams = training.FitParams(rank=10, max_iter=10)) -> DataFrame:
+                     params: training.FitParams = training.FitParams(rank=10, max_iter=10, reg=0.5)) -> DataFrame:
     """Scheduled retraining: merge the feed into the snapshot, train a candidate on the merged
     ratings, compare it with the serving model on the same holdout, publish it if it is at
     least as good (and clears the damped-bias bar), then refresh every user's recommendations
