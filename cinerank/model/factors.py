@@ -45,12 +45,12 @@ def latest_record(registry: DataFrame, name: str) -> DataFrame:
 
 
 def factor_rows(factors: DataFrame, name: str, id_col: str) -> DataFrame:
-    """One ``(id, bias, features)`` row per id of model ``name`` (stored copies collapse)."""
-    return (
-        factors.where(F.col("model_name") == name)
-        .select(id_col, F.col("bias").cast("double").alias("bias"), "features")
-        .dropDuplicates([id_col])
-    )
+    """The ``(id, bias, features)`` rows of model ``name``.
+
+    Factor tables hold one row per (model, id), so this is a pruned, filtered scan with no
+    shuffle; the model name filter is pushed into the Parquet reader."""
+    return factors.where(F.col("model_name") == name).select(
+        id_col, F.col("bias").cast("double").alias("bias"), "features")
 
 
 def complete_model_names(registry: DataFrame, user_factors: DataFrame,
