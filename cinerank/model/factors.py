@@ -77,3 +77,42 @@ def load_factor_model(registry: DataFrame, user_factors: DataFrame, movie_factor
     record = rec.asDict()
     return FactorModel(name=name, global_mean=float(record["global_mean"]), user_factors=uf,
                        movie_factors=mf, rank=record.get("rank"), record=record)
+
+
+# Reference SQL (DuckDB) for the model-store queries, for the serving model name.
+_LATEST = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY created_at DESC) AS rn
+            FROM model_registry) WHERE rn = 1)"""
+
+LATEST_COMPLETE_MODEL_SQL = f"""
+SELECT model_name, created_at, model_version, model_dir, test_rmse, test_mae, global_mean, rank
+FROM {_LATEST} r
+WHERE model_name IN (SELECT model_name FROM user_factors) AND model_name IN (SELECT model_name FROM movie_factors)
+ORDER BY created_at DESC, model_name DESC LIMIT 1
+"""
+
+LOAD_MODEL_SQL = f"""
+SELECT r.model_name, created_at, model_version, model_dir, test_rmse, test_mae, global_mean, rank,
+       u.n AS n_user_factors, m.n AS n_movie_factors
+FROM {_LATEST} r
+JOIN (SELECT model_name, count(*) AS n FROM user_factors GROUP BY 1) u ON u.model_name = r.model_name
+JOIN (SELECT model_name, count(*) AS n FROM movie_factors GROUP BY 1) m ON m.model_name = r.model_name
+WHERE r.model_name = 'SVD_Model_20261201_020000'
+"""
+
+MODEL_STORE_INTEGRITY_SQL = f"""
+WITH names AS (SELECT model_name FROM model_registry UNION SELECT model_name FROM user_factors
+               UNION SELECT model_name FROM movie_factors),
+reg AS (SELECT model_name, count(*) AS n FROM model_registry GROUP BY 1),
+rk AS (SELECT model_name, rank FROM {_LATEST}),
+f AS (SELECT 'u' AS t, model_name, features FROM user_factors
+      UNION ALL SELECT 'm', model_name, features FROM movie_factors),
+agg AS (SELECT f.model_name, count(*) FILTER (WHERE t = 'u') AS nu, count(*) FILTER (WHERE t = 'm') AS nm,
+               count(*) FILTER (WHERE features IS NULL) AS nn,
+               count(*) FILTER (WHERE features IS NOT NULL AND rk.rank IS NOT NULL AND len(features) <> rk.rank) AS nb
+        FROM f LEFT JOIN rk ON rk.model_name = f.model_name GROUP BY 1)
+SELECT n.model_name, coalesce(reg.n, 0) AS n_records, coalesce(agg.nu, 0) AS n_user_factors,
+       coalesce(agg.nm, 0) AS n_movie_factors, coalesce(agg.nn, 0) AS n_null_features,
+       coalesce(agg.nb, 0) AS n_bad_length,
+       coalesce(reg.n, 0) > 0 AND coalesce(agg.nu, 0) > 0 AND coalesce(agg.nm, 0) > 0 AS complete
+FROM names n LEFT JOIN reg USING (model_name) LEFT JOIN agg USING (model_name)
+"""

@@ -282,3 +282,32 @@ def ingest_movie_catalog(spark: SparkSession, lines: DataFrame, movies: DataFram
     return spark.read.parquet(f"{out_dir}/catalog").select(
         *[F.col(f.name).cast(f.dataType) for f in MOVIES_SCHEMA.fields]
     )
+
+
+# Reference SQL (DuckDB) for the rating-line jobs.
+_RATING_FIELDS = """
+WITH l AS (SELECT line_id, file_name, line_no, line, regexp_replace(line, '\\r$', '') AS t FROM rating_lines),
+f AS (SELECT *, string_split(t, chr(9)) AS f FROM l
+      WHERE NOT regexp_full_match(t, '[ \\t]*') AND trim(f[1]) IS DISTINCT FROM 'user_id')
+"""
+
+SCAN_DELIMITED_SQL = _RATING_FIELDS + """
+SELECT line_id,
+  CASE WHEN regexp_full_match(trim(f[1]), '-?[0-9]+') THEN TRY_CAST(trim(f[1]) AS BIGINT) END AS user_id,
+  CASE WHEN regexp_full_match(trim(f[2]), '-?[0-9]+') THEN TRY_CAST(trim(f[2]) AS BIGINT) END AS movie_id,
+  CASE WHEN regexp_full_match(trim(f[3]), '-?[0-9]+') THEN TRY_CAST(trim(f[3]) AS INTEGER) END AS rating,
+  CASE WHEN regexp_full_match(trim(f[4]), '-?[0-9]+') THEN TRY_CAST(trim(f[4]) AS BIGINT) END AS timestamp
+FROM f
+"""
+
+INGEST_RATING_FILES_SQL = _RATING_FIELDS + """,
+p AS (SELECT *, len(f) AS nf,
+        CASE WHEN regexp_full_match(trim(f[1]), '[0-9]+') THEN TRY_CAST(trim(f[1]) AS BIGINT) END AS u,
+        CASE WHEN regexp_full_match(trim(f[2]), '[0-9]+') THEN TRY_CAST(trim(f[2]) AS BIGINT) END AS m,
+        CASE WHEN regexp_full_match(trim(f[3]), '[0-9]+') THEN TRY_CAST(trim(f[3]) AS BIGINT) END AS r,
+        CASE WHEN regexp_full_match(trim(f[4]), '[0-9]+') THEN TRY_CAST(trim(f[4]) AS BIGINT) END AS ts
+      FROM f)
+SELECT line_id, file_name, line_no, u AS user_id, m AS movie_id, CAST(r AS INTEGER) AS rating, ts AS timestamp
+FROM p WHERE nf = 4 AND u IS NOT NULL AND m IS NOT NULL AND r IS NOT NULL AND ts IS NOT NULL
+  AND r BETWEEN 1 AND 5 AND u >= 1 AND m >= 1
+"""

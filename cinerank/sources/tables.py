@@ -105,3 +105,13 @@ def load_base_test(base: DataFrame, test: DataFrame) -> DataFrame:
     return base.select(F.lit("base").alias("split"), *cols).unionByName(
         test.select(F.lit("test").alias("split"), *cols)
     )
+
+
+LOAD_MOVIES_SQL = "SELECT movie_id, title FROM movies"
+LOAD_RATINGS_SQL = "SELECT user_id, movie_id, rating FROM ratings"
+LOAD_ITEMS_SQL = "SELECT " + ", ".join(f.name for f in MOVIES_SCHEMA.fields) + " FROM movies"
+LOAD_BASE_TEST_SQL = """
+SELECT 'base' AS split, user_id, movie_id, rating, timestamp FROM ratings_base
+UNION ALL
+SELECT 'test', user_id, movie_id, rating, timestamp FROM ratings_test
+"""
