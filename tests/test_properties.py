@@ -120,3 +120,23 @@ def test_approximate_median_within_rank_error(spark, odd):
         assert got[m].n_ratings == n
         positions = [i + 1 for i, v in enumerate(vals) if v == got[m].approx_median]
         assert any(abs(p - math.ceil(n / 2)) <= max(1, 0.01 * n) for p in positions)
+
+
+def test_days_and_windows_do_not_depend_on_the_session_time_zone(spark, small):
+    from cinerank.operators import feed, quality
+    from cinerank.plans import streaming
+    from cinerank.streaming import feed as stream
+    from conftest import assert_same_rows
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same_rows(analytics.daily_active_raters(spark, small), quality.DAILY_ACTIVE_RATERS_SQL, small)
+        assert_same_rows(analytics.monthly_rating_volume(spark, small), quality.MONTHLY_RATING_VOLUME_SQL, small)
+        assert_same_rows(analytics.trending_movies(spark, small), feed.TRENDING_MOVIES_SQL, small)
+        assert_same_rows(streaming.stream_client_mix(spark, small), stream.STREAM_CLIENT_MIX_SQL, small)
+        starts = streaming.stream_movie_rating_counts(spark, small).select(
+            F.unix_micros("window_start").alias("w")).collect()
+        assert all(r.w % 3_600_000_000 == 0 for r in starts)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
