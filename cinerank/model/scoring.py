@@ -219,3 +219,15 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY similarit
 SELECT r.movie_id, r.rank, r.similar_movie_id, coalesce(m.title, 'Unknown') AS similar_title, r.similarity
 FROM r LEFT JOIN movies m ON m.movie_id = r.similar_movie_id WHERE r.rank <= 10
 """
+
+RANKING_METRICS_AT_K_SQL = f"""
+WITH rel AS (SELECT DISTINCT t.user_id, t.movie_id FROM ratings_test t JOIN movies m ON m.movie_id = t.movie_id
+             WHERE t.rating >= 4),
+top AS ({_recommend_sql("SELECT DISTINCT user_id FROM rel",
+                        "SELECT DISTINCT user_id, movie_id FROM ratings_base WHERE movie_id IS NOT NULL")}),
+n AS (SELECT user_id, count(*) AS n_relevant FROM rel GROUP BY 1),
+h AS (SELECT top.user_id, count(*) AS hits FROM top JOIN rel USING (user_id, movie_id) GROUP BY 1)
+SELECT n.user_id, n.n_relevant, coalesce(h.hits, 0) AS hits, coalesce(h.hits, 0) / 10.0 AS precision_at_k,
+       coalesce(h.hits, 0) / n.n_relevant AS recall_at_k
+FROM n LEFT JOIN h USING (user_id)
+"""

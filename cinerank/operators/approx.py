@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinerank.functions.columns import utc_date_from_epoch
+from cinerank.session import cut_lineage
 
 # HLL++ relative standard deviation: 1% keeps a 5% error bound at five standard deviations.
 DISTINCT_RSD = 0.01
@@ -130,10 +131,10 @@ def approx_most_rated_movies(ratings: DataFrame, phi: float = 0.01, eps: float =
     summaries = ratings.select("movie_id").mapInPandas(
         _misra_gries_partition(counters), _SUMMARY_SCHEMA
     )
-    merged = summaries.groupBy("movie_id").agg(
+    merged = cut_lineage(summaries.groupBy("movie_id").agg(
         F.sum("lower").alias("lower"), F.sum("n_rows").alias("n_rows"),
         F.sum("decrement").alias("decrement"),
-    ).checkpoint()
+    ))
     totals = merged.where(F.col("movie_id").isNull())
     n_total = totals.select("n_rows").scalar()
     d_total = totals.select("decrement").scalar()

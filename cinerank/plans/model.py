@@ -16,7 +16,7 @@ from cinerank.model.factors import (FactorModel, complete_model_names, latest_re
                                     load_factor_model)
 from cinerank.model.store import ModelStore
 from cinerank.operators.feed import unique_events
-from cinerank.session import new_run_dir
+from cinerank.session import cut_lineage, new_run_dir
 from cinerank.sources.tables import REGISTRY_COLUMNS, TableFolder
 
 SERVING_MODEL = "SVD_Model_20261201_020000"
@@ -255,7 +255,7 @@ FIT_PARAMS = training.FitParams(rank=100, max_iter=20, reg=0.5, seed=42)
 
 
 def _split(t: TableFolder):
-    split = training.holdout_split(training.training_triples(t.ratings_base)).checkpoint()
+    split = cut_lineage(training.holdout_split(training.training_triples(t.ratings_base)))
     return (split.where(~F.col("is_test")).drop("is_test"),
             split.where(F.col("is_test")).drop("is_test"))
 
@@ -335,7 +335,7 @@ def periodic_retrain(spark: SparkSession, folder: str, model_name: str = SERVING
     merged_path = f"{run}/merged_ratings"
     merge_rating_feed(t.ratings, t.rating_feed).write.parquet(merged_path)
     merged = spark.read.parquet(merged_path)
-    split = training.holdout_split(merged.select("user_id", "movie_id", "rating")).checkpoint()
+    split = cut_lineage(training.holdout_split(merged.select("user_id", "movie_id", "rating")))
     train = split.where(~F.col("is_test")).drop("is_test")
     test = split.where(F.col("is_test")).drop("is_test")
     candidate = training.fit_factor_model(train, params)

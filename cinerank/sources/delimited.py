@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinerank.functions.columns import drop_one_trailing_cr, parse_signed, parse_unsigned_long
+from cinerank.session import cut_lineage
 from cinerank.sources.tables import CATALOG_COLUMNS, GENRES, MOVIES_SCHEMA, RATINGS_SCHEMA
 
 
@@ -250,12 +251,12 @@ def ingest_rating_files(spark: SparkSession, lines: DataFrame, state_dir: str) -
     """Validate rating lines of files not yet ingested, append valid rows and quarantine the
     rest, then record the files. Returns every committed valid row of the target table.
 
-    The batch's classified lines are checkpointed once, so the two appends and the manifest
+    The batch's classified lines are materialised once, so the two appends and the manifest
     come from one parse."""
     state = IngestState(spark, state_dir)
     done = state.manifest().select("file_name").distinct()
     pending = lines.join(done, "file_name", "left_anti")
-    classified = validate_rating_lines(pending).checkpoint()
+    classified = cut_lineage(validate_rating_lines(pending))
     files = pending.select("file_name").distinct()
     if not classified.isEmpty() or not files.isEmpty():
         batch = state.new_batch_id()
@@ -273,7 +274,7 @@ def ingest_movie_catalog(spark: SparkSession, lines: DataFrame, movies: DataFram
 
     Writes ``<out>/quarantine`` and ``<out>/catalog`` and returns the new catalogue. The
     result depends only on the lines and the catalogue, so a rerun gives the same table."""
-    classified = validate_catalog_lines(lines).checkpoint()
+    classified = cut_lineage(validate_catalog_lines(lines))
     classified.where(F.col("reason").isNotNull()).select(
         "line_id", "file_name", "line_no", F.col("_line").alias("line"), "reason"
     ).write.parquet(f"{out_dir}/quarantine")

@@ -64,3 +64,19 @@ def test_fold_in_beats_movie_biases_alone(spark, small):
     without = FactorModel("x", m.global_mean, folded.limit(0), m.movie_factors, 8)
     from cinerank.model.scoring import evaluate
     assert evaluate(rows, with_users).first().rmse <= evaluate(rows, without).first().rmse
+
+
+def test_cross_validation_folds_beat_the_mean(spark, small):
+    t = TableFolder(spark, small)
+    folds = training.cross_validate(t.ratings_base, training.FitParams(rank=2, max_iter=3, reg=0.5)).collect()
+    assert [r.fold for r in folds] == [0, 1, 2, 3, 4]
+    assert sum(r.n for r in folds) == training.training_triples(t.ratings_base).count()
+    assert all(r.rmse < r.mean_rmse for r in folds)
+
+
+def test_grid_search_reports_every_setting_and_one_choice(spark, small):
+    t = TableFolder(spark, small)
+    grid = training.tune(t.ratings_base, ranks=(2, 3), regs=(0.15, 0.5), max_iter=3).collect()
+    assert len(grid) == 4 and sum(r.chosen for r in grid) == 1
+    best = min(grid, key=lambda r: (r.rmse, r.rank, -r.reg))
+    assert best.chosen
