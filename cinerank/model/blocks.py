@@ -71,16 +71,30 @@ def _matrix(features: pd.Series) -> tuple[np.ndarray, np.ndarray]:
 
 def _dot_by_length(P, lp, Q, lq) -> np.ndarray:
     """Pairwise dot products, term by term from 0.0, only where both lengths are equal and
-    usable; 0 elsewhere."""
+    usable; 0 elsewhere.
+
+    The commonest length is done in place over the whole matrix, with rows of any other
+    length zeroed (their terms add exactly 0.0); rarer lengths fill their own sub-matrix."""
     out = np.zeros((P.shape[0], Q.shape[0]), dtype=np.float64)
-    for length in np.unique(lp[lp >= 0]):
+    lengths, counts = np.unique(lp[lp >= 0], return_counts=True)
+    if len(lengths) == 0:
+        return out
+    main = int(lengths[np.argmax(counts)])
+    if (lq == main).any():
+        pm = np.where((lp == main)[:, None], P[:, :main], 0.0)
+        qm = np.where((lq == main)[:, None], Q[:, :main], 0.0)
+        for k in range(main):
+            out += np.multiply.outer(pm[:, k], qm[:, k])
+    for length in lengths:
+        if int(length) == main:
+            continue
         ui = np.nonzero(lp == length)[0]
         mi = np.nonzero(lq == length)[0]
         if len(ui) == 0 or len(mi) == 0:
             continue
         acc = np.zeros((len(ui), len(mi)), dtype=np.float64)
         for k in range(int(length)):
-            acc = acc + np.multiply.outer(P[ui, k], Q[mi, k])
+            acc += np.multiply.outer(P[ui, k], Q[mi, k])
         out[np.ix_(ui, mi)] = acc
     return out
 
@@ -128,8 +142,9 @@ def _scorer(mode: str, mu: float, lo: float, hi: float, n: int):
         if mode == "biased":
             bu = users["bias"].fillna(0.0).to_numpy(dtype=np.float64)
             bi = movies["bias"].fillna(0.0).to_numpy(dtype=np.float64)
-            raw = ((mu + bu)[:, None] + bi[None, :]) + dot
-            S = np.where(np.isnan(raw), raw, np.clip(raw, lo, hi))
+            S = (mu + bu)[:, None] + bi[None, :]
+            S += dot
+            np.clip(S, lo, hi, out=S)  # NaN stays NaN
         else:
             S = dot / np.multiply.outer(_norms(P, lp), _norms(Q, lq))
             S = np.where(np.equal.outer(uids, mids), -np.inf, S)
