@@ -231,3 +231,19 @@ SELECT n.user_id, n.n_relevant, coalesce(h.hits, 0) AS hits, coalesce(h.hits, 0)
        coalesce(h.hits, 0) / n.n_relevant AS recall_at_k
 FROM n LEFT JOIN h USING (user_id)
 """
+
+EVALUATE_ALL_MODELS_SQL = """
+WITH names AS (SELECT DISTINCT model_name FROM model_registry
+               WHERE model_name IN (SELECT model_name FROM user_factors)
+                 AND model_name IN (SELECT model_name FROM movie_factors)),
+mu AS (SELECT model_name, global_mean AS mu FROM (
+         SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY created_at DESC) AS rn
+         FROM model_registry) WHERE rn = 1 AND model_name IN (SELECT model_name FROM names)),
+rows AS (SELECT user_id, movie_id, rating FROM ratings_test WHERE movie_id IS NOT NULL AND rating IS NOT NULL),
+s AS (SELECT mu.model_name, r.rating, """ + _CLIP.format(x=_RAW_SCORE) + """ AS est
+      FROM rows r CROSS JOIN mu
+      LEFT JOIN user_factors u ON u.user_id = r.user_id AND u.model_name = mu.model_name
+      LEFT JOIN movie_factors m ON m.movie_id = r.movie_id AND m.model_name = mu.model_name)
+SELECT model_name, count(*) AS n, sqrt(avg((est - rating) ^ 2)) AS rmse, avg(abs(est - rating)) AS mae
+FROM s GROUP BY model_name
+"""

@@ -108,6 +108,22 @@ def recommendation_coverage(spark: SparkSession, folder: str, n: int = DEFAULT_N
         "movie_id", "title", "n_users", (F.col("n_users") / n_users).alias("share_of_users"))
 
 
+def evaluate_all_models(spark: SparkSession, folder: str) -> DataFrame:
+    """RMSE and MAE on the predefined test ratings of every complete stored model, to compare
+    candidates with the serving model. The list of names is registry metadata (a handful of
+    rows); each evaluation is one distributed aggregation over the test ratings."""
+    t = _t(spark, folder)
+    names = sorted(r.model_name for r in complete_model_names(
+        t.model_registry, t.user_factors, t.movie_factors).collect())
+    parts = [evaluate_model(spark, folder, name) for name in names]
+    if not parts:
+        return spark.createDataFrame([], "model_name STRING, n BIGINT, rmse DOUBLE, mae DOUBLE")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def ranking_metrics_at_k(spark: SparkSession, folder: str, k: int = 10,
                          model_name: str = SERVING_MODEL) -> DataFrame:
     """Precision and recall at k against the movies each user rated 4 or more in the test set."""
