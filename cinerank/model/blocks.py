@@ -166,9 +166,6 @@ _SCORE_SCHEMA = T.StructType([
     T.StructField("score", T.DoubleType()),
 ])
 
-_LEFT_COLS = ["ub", "mb", "kind", "user_id", "movie_id", "bias", "features"]
-
-
 def _layout(left: DataFrame, right: DataFrame, exclude: DataFrame | None, block: int):
     n_left = left.count()
     n_right = right.count()

@@ -423,9 +423,8 @@ GROUP BY m.movie_id
 """
 
 
-def genre_flags_to_rows(df: DataFrame, value_exprs: dict[str, str], key_cols: list[str]) -> DataFrame:
+def genre_flags_to_rows(df: DataFrame, names: list[str], key_cols: list[str]) -> DataFrame:
     """Unpivot per-genre aggregate columns ``<genre>__<name>`` into one row per genre."""
-    names = list(value_exprs)
     parts = []
     for g in GENRES:
         parts.append(f"'{g}'")
@@ -452,7 +451,7 @@ def genre_average_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
             F.sum(F.when(on, F.col("sum_rating"))).alias(f"{g}__sum_rating"),
         ]
     wide = per_movie.agg(*aggs)
-    rows = genre_flags_to_rows(wide, {"n_movies": "", "n_ratings": "", "sum_rating": ""}, [])
+    rows = genre_flags_to_rows(wide, ["n_movies", "n_ratings", "sum_rating"], [])
     return rows.select(
         "genre", F.col("n_movies").cast("long").alias("n_movies"),
         F.col("n_ratings").cast("long").alias("n_ratings"),
