@@ -23,18 +23,22 @@ def _t(spark: SparkSession, folder: str) -> TableFolder:
 # Loading ----------------------------------------------------------------------------------
 
 def load_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue as (movie_id, title), exactly as stored."""
     return tables.load_movies(_t(spark, folder).movies)
 
 
 def load_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """All ratings as (user_id, movie_id, rating); the timestamp is dropped."""
     return tables.load_ratings(_t(spark, folder).ratings)
 
 
 def load_items(spark: SparkSession, folder: str) -> DataFrame:
+    """All 24 catalogue attributes with declared types, including the 19 genre flags."""
     return tables.load_items(_t(spark, folder).movies)
 
 
 def load_base_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Predefined base and test ratings in one frame, labelled by split."""
     t = _t(spark, folder)
     return tables.load_base_test(t.ratings_base, t.ratings_test)
 
@@ -42,16 +46,19 @@ def load_base_test(spark: SparkSession, folder: str) -> DataFrame:
 # Catalogue analytics ----------------------------------------------------------------------
 
 def movie_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rating of a catalogue movie with the movie's title."""
     t = _t(spark, folder)
     return catalog.movie_ratings(t.movies, t.ratings)
 
 
 def average_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating of every rated catalogue movie."""
     t = _t(spark, folder)
     return catalog.average_ratings(t.movies, t.ratings)
 
 
 def top_movies(spark: SparkSession, folder: str, n: int = catalog.DEFAULT_TOP_N) -> DataFrame:
+    """The n catalogue movies with the highest mean rating (ties by id)."""
     t = _t(spark, folder)
     return catalog.top_movies(t.movies, t.ratings, n)
 
@@ -65,11 +72,13 @@ def top_movie_tiers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_movies_min_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Best-rated movies among those with at least 20 ratings."""
     t = _t(spark, folder)
     return catalog.top_movies_min_count(t.movies, t.ratings)
 
 
 def list_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole catalogue as (movie_id, title) in id order."""
     return catalog.list_movies(_t(spark, folder).movies)
 
 
@@ -81,50 +90,60 @@ def attach_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles shared by several movie ids, ignoring case and surrounding spaces."""
     return catalog.duplicate_titles(_t(spark, folder).movies)
 
 
 def unrated_catalog_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue movies that no ratings row mentions."""
     t = _t(spark, folder)
     return catalog.unrated_catalog_movies(t.movies, t.ratings)
 
 
 def orphan_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings of movies missing from the catalogue, per missing id."""
     t = _t(spark, folder)
     return catalog.orphan_ratings(t.ratings, t.movies)
 
 
 def release_year_average_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating and volume per release year of the catalogue."""
     t = _t(spark, folder)
     return catalog.release_year_average_ratings(t.movies, t.ratings)
 
 
 def most_rated_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The popularity list: movies with the most ratings rows."""
     t = _t(spark, folder)
     return catalog.most_rated_movies(t.ratings, t.movies)
 
 
 def controversial_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies whose ratings disagree most (highest spread, 20+ ratings)."""
     t = _t(spark, folder)
     return catalog.controversial_movies(t.movies, t.ratings)
 
 
 def movie_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalogue movie: counts, raters, mean, spread, extremes, star histogram."""
     t = _t(spark, folder)
     return catalog.movie_rating_stats(t.movies, t.ratings)
 
 
 def movie_median_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median rating per rated catalogue movie."""
     t = _t(spark, folder)
     return catalog.movie_median_rating(t.movies, t.ratings)
 
 
 def genre_average_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating and volume for each of the 19 genres."""
     t = _t(spark, folder)
     return catalog.genre_average_ratings(t.movies, t.ratings)
 
 
 def top_movies_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 best-rated movies of each genre among movies with 10+ ratings."""
     t = _t(spark, folder)
     return catalog.top_movies_per_genre(t.movies, t.ratings)
 
@@ -138,10 +157,12 @@ def user_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings rows per user."""
     return users.user_rating_counts(_t(spark, folder).ratings)
 
 
 def distinct_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user id with at least one rating, ascending."""
     return users.distinct_users(_t(spark, folder).ratings)
 
 
@@ -152,10 +173,12 @@ def known_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_activity_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: volume, breadth, mean rating and time span of activity."""
     return users.user_activity_stats(_t(spark, folder).ratings)
 
 
 def user_genre_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and genre: ratings count, mean and share."""
     t = _t(spark, folder)
     return users.user_genre_profile(t.ratings, t.movies)
 
@@ -168,6 +191,7 @@ def user_rating_histories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unrated_movie_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: catalogue movies rated and the size of the unrated rest."""
     t = _t(spark, folder)
     return users.unrated_movie_counts(t.ratings, t.movies)
 
@@ -189,34 +213,41 @@ def dedupe_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_base_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the base and test sets partition the snapshot, as counts."""
     t = _t(spark, folder)
     return quality.check_base_test_split(t.ratings, t.ratings_base, t.ratings_test)
 
 
 def rating_value_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per rating value (NULL included) and their share."""
     return quality.rating_value_histogram(_t(spark, folder).ratings)
 
 
 def daily_active_raters(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct raters and rows per UTC day."""
     return quality.daily_active_raters(_t(spark, folder).ratings)
 
 
 def monthly_rating_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, distinct users and mean rating per UTC month."""
     return quality.monthly_rating_volume(_t(spark, folder).ratings)
 
 
 # Feed -------------------------------------------------------------------------------------
 
 def feed_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed events received late or with a skewed clock, with their delay."""
     return feed.feed_late_arrivals(_t(spark, folder).rating_feed)
 
 
 def new_users_in_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed users with no snapshot rating and their feed activity."""
     t = _t(spark, folder)
     return feed.new_users_in_feed(t.rating_feed, t.ratings)
 
 
 def trending_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies whose feed volume grew most from one week to the next."""
     t = _t(spark, folder)
     return feed.trending_movies(t.rating_feed, t.movies)
 
@@ -232,29 +263,35 @@ def merge_rating_feed(spark: SparkSession, folder: str) -> DataFrame:
 # Approximate ------------------------------------------------------------------------------
 
 def approx_distinct_raters_per_movie(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct raters per movie (HyperLogLog++)."""
     return approx.approx_distinct_raters_per_movie(_t(spark, folder).ratings)
 
 
 def approx_daily_active_raters(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact rows and estimated distinct raters per UTC day."""
     return approx.approx_daily_active_raters(_t(spark, folder).ratings)
 
 
 def approx_movie_median_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median rating per catalogue movie (GK summary)."""
     t = _t(spark, folder)
     return approx.approx_movie_median_rating(t.movies, t.ratings)
 
 
 def approx_user_activity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of ratings per user, with the exact maximum."""
     return approx.approx_user_activity_quantiles(_t(spark, folder).ratings)
 
 
 def approx_most_rated_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies holding 1% or more of all ratings, from one Misra-Gries pass."""
     return approx.approx_most_rated_movies(_t(spark, folder).ratings)
 
 
 # Raw files --------------------------------------------------------------------------------
 
 def scan_delimited(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw tab-separated rating lines read permissively into typed columns."""
     from cinerank.sources import delimited
     return delimited.scan_delimited(_t(spark, folder).rating_lines)
 
@@ -269,12 +306,14 @@ def name_and_project(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_rating_files(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Validate incoming rating lines, quarantine bad ones, append the rest once."""
     from cinerank.sources import delimited
     state = state_dir or new_run_dir(spark, "ingest_rating_files")
     return delimited.ingest_rating_files(spark, _t(spark, folder).rating_lines, state)
 
 
 def ingest_movie_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate catalogue update lines, quarantine bad ones, upsert the rest."""
     from cinerank.sources import delimited
     t = _t(spark, folder)
     return delimited.ingest_movie_catalog(spark, t.movie_lines, t.movies,
@@ -282,6 +321,7 @@ def ingest_movie_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unrated_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every user, the catalogue movies they have not rated."""
     from cinerank.model.scoring import unrated_movies as _unrated
     t = _t(spark, folder)
     return _unrated(t.ratings, t.movies)

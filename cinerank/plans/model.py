@@ -50,6 +50,7 @@ def clip_rating(spark: SparkSession, folder: str, model_name: str = SERVING_MODE
 
 def rank_predictions(spark: SparkSession, folder: str, n: int = DEFAULT_N,
                      model_name: str = SERVING_MODEL) -> DataFrame:
+    """Each user's top-n test pairs by the stored model's estimate."""
     return scoring.rank_predictions(score_pairs(spark, folder, model_name), n)
 
 
@@ -247,22 +248,27 @@ def save_model(spark: SparkSession, folder: str, source_model: str = SERVING_MOD
 # Training ---------------------------------------------------------------------------------
 
 def training_triples(spark: SparkSession, folder: str) -> DataFrame:
+    """Base ratings as (user, movie, rating) training rows."""
     return training.training_triples(_t(spark, folder).ratings_base)
 
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Base training rows with a seeded, repeatable 25% holdout flag."""
     return training.holdout_split(training_triples(spark, folder))
 
 
 def baseline_biases(spark: SparkSession, folder: str) -> DataFrame:
+    """Damped user and movie biases of the base ratings."""
     return training.baseline_biases(_t(spark, folder).ratings_base)
 
 
 def baseline_predictor_rmse(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout error of the mean and of the damped biases, the bar for training."""
     return training.baseline_predictor_rmse(_t(spark, folder).ratings_base)
 
 
 def regularized_biases(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact ridge-regularised user and movie biases, solved by alternating passes."""
     return training.regularized_biases(_t(spark, folder).ratings_base)
 
 
@@ -311,11 +317,13 @@ def fit_or_load(spark: SparkSession, folder: str, model_name: str = SERVING_MODE
 
 def cross_validate_model(spark: SparkSession, folder: str,
                          params: training.FitParams = FIT_PARAMS) -> DataFrame:
+    """Five-fold cross-validated error of the factor model on the base ratings."""
     cv = training.cross_validate(_t(spark, folder).ratings_base, params)
     return cv.select("fold", "n", "rmse", "mae")
 
 
 def tune_model_hyperparameters(spark: SparkSession, folder: str) -> DataFrame:
+    """Grid search over rank and regularisation on the holdout."""
     return training.tune(_t(spark, folder).ratings_base)
 
 
