@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.columns import utc_date_from_epoch, utc_month_from_epoch
+from cinerank.session import cut_lineage
 
 RATINGS_COLUMNS = ["user_id", "movie_id", "rating", "timestamp"]
 
@@ -29,14 +30,14 @@ def classify_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return joined.select(*RATINGS_COLUMNS, reason.alias("reason"))
 
 
-def write_validated(ratings: DataFrame, movies: DataFrame, out_dir: str) -> dict[str, str]:
-    """Validate once and write two tables: ``clean`` (valid rows, ratings schema) and
-    ``quarantine`` (other rows with their reason). The classification is written once,
-    partitioned by reason, and both tables are views of that single write."""
-    classified = classify_ratings(ratings, movies)
-    checked = f"{out_dir}/checked"
-    classified.write.partitionBy("reason").parquet(checked)
-    return {"checked": checked, "clean": f"{checked}/reason=valid"}
+def write_validated(ratings: DataFrame, movies: DataFrame, out_dir: str) -> DataFrame:
+    """Validate once and write two tables: ``<out>/clean`` (valid rows, ratings schema) and
+    ``<out>/quarantine`` (other rows with their reason). The classification (one join with
+    the catalogue) is materialised once and both writes read it; returns the classified rows."""
+    classified = cut_lineage(classify_ratings(ratings, movies))
+    classified.where(F.col("reason") == "valid").drop("reason").write.parquet(f"{out_dir}/clean")
+    classified.where(F.col("reason") != "valid").write.parquet(f"{out_dir}/quarantine")
+    return classified
 
 
 def outcome_counts(classified: DataFrame) -> DataFrame:

@@ -201,8 +201,8 @@ def unrated_movie_counts(spark: SparkSession, folder: str) -> DataFrame:
 def validate_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the clean and quarantined ratings and returns rows per outcome."""
     t = _t(spark, folder)
-    paths = quality.write_validated(t.ratings, t.movies, new_run_dir(spark, "validate_ratings"))
-    return quality.outcome_counts(spark.read.parquet(paths["checked"]))
+    classified = quality.write_validated(t.ratings, t.movies, new_run_dir(spark, "validate_ratings"))
+    return quality.outcome_counts(classified)
 
 
 def dedupe_ratings(spark: SparkSession, folder: str) -> DataFrame:

@@ -130,3 +130,20 @@ def test_fit_or_load_trains_once(spark, small):
     assert not second.trained and second.created_at == first.created_at
     stored = model_jobs.fit_or_load(spark, small).first()
     assert not stored.trained
+
+
+def test_validation_writes_clean_and_quarantine_tables(spark, odd):
+    from cinerank.operators import quality
+    from cinerank.sources.tables import TableFolder
+
+    t = TableFolder(spark, odd)
+    out = new_run_dir(spark, "test_validate")
+    counts = {r.reason: r.n_rows for r in quality.outcome_counts(
+        quality.write_validated(t.ratings, t.movies, out)).collect()}
+    clean = spark.read.parquet(f"{out}/clean")
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert clean.columns == ["user_id", "movie_id", "rating", "timestamp"]
+    assert clean.count() == counts["valid"]
+    assert quarantine.count() == sum(v for k, v in counts.items() if k != "valid")
+    assert clean.count() + quarantine.count() == t.ratings.count()
+    assert clean.where("rating < 1 OR rating > 5 OR timestamp IS NULL").count() == 0
