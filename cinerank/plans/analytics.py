@@ -1,8 +1,8 @@
 """End-to-end analytics jobs: each reads a folder of tables and returns one DataFrame.
 
-Jobs whose purpose includes publishing a table write it to a fresh folder under the shared
-checkpoint folder (see :mod:`cinerank.session`) and return the table as read back, so the
-result is what consumers of the table will see.
+Jobs whose purpose includes publishing a table publish a new version of it under the shared
+checkpoint folder (see :func:`cinerank.session.publish_table`) and return the table as read
+back, so the result is what consumers of the table will see.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.operators import approx, catalog, feed, quality, users
-from cinerank.session import new_run_dir
+from cinerank.session import new_run_dir, publish_table
 from cinerank.sources import tables
 from cinerank.sources.tables import TableFolder
 
@@ -66,9 +66,7 @@ def top_movies(spark: SparkSession, folder: str, n: int = catalog.DEFAULT_TOP_N)
 def top_movie_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """Publishes the four tier lists as one table and returns it."""
     t = _t(spark, folder)
-    out = new_run_dir(spark, "top_movie_tiers")
-    catalog.top_movie_tiers(t.movies, t.ratings).write.parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(publish_table(catalog.top_movie_tiers(t.movies, t.ratings), "top_movie_tiers"))
 
 
 def top_movies_min_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,9 +183,8 @@ def user_genre_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_rating_histories(spark: SparkSession, folder: str) -> DataFrame:
     """Publishes the per-user history table and returns it."""
-    out = new_run_dir(spark, "user_rating_histories")
-    users.user_rating_histories(_t(spark, folder).ratings).write.parquet(out)
-    return spark.read.parquet(out)
+    hist = users.user_rating_histories(_t(spark, folder).ratings)
+    return spark.read.parquet(publish_table(hist, "user_rating_histories"))
 
 
 def unrated_movie_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,9 +204,8 @@ def validate_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the deduplicated snapshot and returns it."""
-    out = new_run_dir(spark, "dedupe_ratings")
-    quality.dedupe_ratings(_t(spark, folder).ratings).write.parquet(out)
-    return spark.read.parquet(out)
+    deduped = quality.dedupe_ratings(_t(spark, folder).ratings)
+    return spark.read.parquet(publish_table(deduped, "deduplicated_ratings"))
 
 
 def check_base_test_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,9 +251,8 @@ def trending_movies(spark: SparkSession, folder: str) -> DataFrame:
 def merge_rating_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the merged snapshot and returns it."""
     t = _t(spark, folder)
-    out = new_run_dir(spark, "merge_rating_feed")
-    feed.merge_rating_feed(t.ratings, t.rating_feed).write.parquet(out)
-    return spark.read.parquet(out)
+    merged = feed.merge_rating_feed(t.ratings, t.rating_feed)
+    return spark.read.parquet(publish_table(merged, "merged_ratings"))
 
 
 # Approximate ------------------------------------------------------------------------------

@@ -16,7 +16,7 @@ from cinerank.model.factors import (FactorModel, complete_model_names, latest_re
                                     load_factor_model)
 from cinerank.model.store import ModelStore
 from cinerank.operators.feed import unique_events
-from cinerank.session import cut_lineage, new_run_dir
+from cinerank.session import cut_lineage, new_run_dir, publish_table
 from cinerank.sources.tables import REGISTRY_COLUMNS, TableFolder
 
 SERVING_MODEL = "SVD_Model_20261201_020000"
@@ -94,9 +94,8 @@ def recommend_all_users(spark: SparkSession, folder: str, n: int = DEFAULT_N,
 
     Refuses to run unless the model has both its registry record and its factors."""
     t = _t(spark, folder)
-    out = new_run_dir(spark, "recommend_all_users")
-    _all_user_recommendations(t, n, model_name).write.parquet(out)
-    return spark.read.parquet(out)
+    recs = _all_user_recommendations(t, n, model_name)
+    return spark.read.parquet(publish_table(recs, "recommendations"))
 
 
 def recommendation_coverage(spark: SparkSession, folder: str, n: int = DEFAULT_N,

@@ -79,3 +79,45 @@ def cut_lineage(df):
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+def published_root(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_root(spark)}/cinerank/published/{name}"
+
+
+def publish_table(df, name: str) -> str:
+    """Publish ``df`` as the new version of table ``name`` and return the version's path.
+
+    Each version is a new folder ``<published>/<name>/<stamp>-<id>``; the newest folder whose
+    write completed (``_SUCCESS``) is the table's current content. Publishing therefore
+    replaces the table for readers without removing the previous version, and a write that
+    stops half-way never becomes current."""
+    spark = df.sparkSession
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    path = f"{published_root(spark, name)}/{stamp}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(path)
+    return path
+
+
+def current_version(spark: SparkSession, name: str) -> str | None:
+    """Path of the newest complete version of published table ``name`` (None if none)."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(published_root(spark, name))
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    names = sorted((st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()),
+                   reverse=True)
+    for v in names:
+        path = f"{published_root(spark, name)}/{v}"
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")):
+            return path
+    return None
+
+
+def read_published(spark: SparkSession, name: str):
+    """The current content of published table ``name``."""
+    path = current_version(spark, name)
+    if path is None:
+        raise LookupError(f"no published version of {name}")
+    return spark.read.parquet(path)

@@ -147,3 +147,16 @@ def test_validation_writes_clean_and_quarantine_tables(spark, odd):
     assert quarantine.count() == sum(v for k, v in counts.items() if k != "valid")
     assert clean.count() + quarantine.count() == t.ratings.count()
     assert clean.where("rating < 1 OR rating > 5 OR timestamp IS NULL").count() == 0
+
+
+def test_published_table_is_replaced_by_newer_complete_versions(spark):
+    from cinerank.session import current_version, publish_table, published_root, read_published
+
+    name = "test_published_" + os.urandom(4).hex()
+    first = publish_table(spark.createDataFrame([(1,)], "x INT"), name)
+    second = publish_table(spark.createDataFrame([(2,)], "x INT"), name)
+    assert first != second and current_version(spark, name) == second
+    # A version folder whose write never completed is never current.
+    os.makedirs(published_root(spark, name).removeprefix("file:") + "/99999999T999999999999-unfinished")
+    assert current_version(spark, name) == second
+    assert [r.x for r in read_published(spark, name).collect()] == [2]
