@@ -121,3 +121,21 @@ def read_published(spark: SparkSession, name: str):
     if path is None:
         raise LookupError(f"no published version of {name}")
     return spark.read.parquet(path)
+
+
+class shuffle_partitions:
+    """Context manager that runs a block with ``spark.sql.shuffle.partitions`` set to ``n`` and
+    restores the caller's value afterwards - for iterative jobs whose every pass shuffles
+    small, data-sized vectors."""
+
+    def __init__(self, spark: SparkSession, n: int):
+        self.spark, self.n, self.before = spark, n, None
+
+    def __enter__(self):
+        self.before = self.spark.conf.get("spark.sql.shuffle.partitions")
+        self.spark.conf.set("spark.sql.shuffle.partitions", str(self.n))
+        return self
+
+    def __exit__(self, *exc):
+        self.spark.conf.set("spark.sql.shuffle.partitions", self.before)
+        return False
