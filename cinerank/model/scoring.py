@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinerank.functions.columns import RATING_MAX, RATING_MIN, clip_rating, dot_or_zero, title_or_unknown
+from cinerank.functions.columns import (RATING_MAX, RATING_MIN, clip_rating, dot_or_zero, title_or_unknown,
+                                        usable_features)
 from cinerank.model.blocks import blocked_top_n, blocked_unseen_pairs
 from cinerank.model.factors import FactorModel
 
@@ -54,6 +55,22 @@ def rank_predictions(scored: DataFrame, n: int = DEFAULT_N, score_col: str = "pr
     )
 
 
+def cold_start_counts(pairs: DataFrame, model: FactorModel) -> DataFrame:
+    """How many of the distinct ``pairs`` the model scores with a dot product, and how many
+    lack a user or a movie factor row (a pair may lack both)."""
+    distinct = pairs.where(F.col("movie_id").isNotNull()).select("user_id", "movie_id").distinct()
+    uf = model.user_factors.select("user_id", F.lit(True).alias("_u"), F.col("features").alias("_p"))
+    mf = model.movie_factors.select("movie_id", F.lit(True).alias("_m"), F.col("features").alias("_q"))
+    j = distinct.join(uf, "user_id", "left").join(mf, "movie_id", "left")
+    has_dot = (usable_features("_p") & usable_features("_q") & (F.size("_p") == F.size("_q")))
+    return j.agg(
+        F.count("*").alias("n_pairs"),
+        F.count_if(F.coalesce(has_dot, F.lit(False))).alias("n_dot"),
+        F.count_if(F.col("_u").isNull()).alias("n_user_missing"),
+        F.count_if(F.col("_m").isNull()).alias("n_movie_missing"),
+    )
+
+
 def evaluate(rows: DataFrame, model: FactorModel, rating_col: str = "rating") -> DataFrame:
     """RMSE and MAE of the clipped estimate over rows with a rating (each row counts)."""
     scored = score_pairs(rows.where(F.col("movie_id").isNotNull() & F.col(rating_col).isNotNull()),
@@ -247,3 +264,20 @@ s AS (SELECT mu.model_name, r.rating, """ + _CLIP.format(x=_RAW_SCORE) + """ AS
 SELECT model_name, count(*) AS n, sqrt(avg((est - rating) ^ 2)) AS rmse, avg(abs(est - rating)) AS mae
 FROM s GROUP BY model_name
 """
+
+COLD_START_COVERAGE_SQL = """
+WITH names AS (SELECT DISTINCT model_name FROM model_registry
+               WHERE model_name IN (SELECT model_name FROM user_factors)
+                 AND model_name IN (SELECT model_name FROM movie_factors)),
+pairs AS (SELECT DISTINCT user_id, movie_id FROM ratings_test WHERE movie_id IS NOT NULL),
+j AS (SELECT n.model_name, u.user_id IS NOT NULL AS has_u, m.movie_id IS NOT NULL AS has_m,
+             u.features IS NOT NULL AND m.features IS NOT NULL
+               AND list_count(u.features) = len(u.features) AND list_count(m.features) = len(m.features)
+               AND len(u.features) = len(m.features) AS has_dot
+      FROM pairs p CROSS JOIN names n
+      LEFT JOIN user_factors u ON u.user_id = p.user_id AND u.model_name = n.model_name
+      LEFT JOIN movie_factors m ON m.movie_id = p.movie_id AND m.model_name = n.model_name)
+SELECT model_name, count(*) AS n_pairs, count(*) FILTER (WHERE has_dot) AS n_dot,
+       count(*) FILTER (WHERE NOT has_u) AS n_user_missing, count(*) FILTER (WHERE NOT has_m) AS n_movie_missing
+FROM j GROUP BY model_name
+"""

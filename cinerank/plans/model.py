@@ -124,6 +124,23 @@ def evaluate_all_models(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def cold_start_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per complete stored model: distinct test pairs scored with a dot product, and those
+    whose user or movie has no factor row - the cold-start share behind a model's error."""
+    t = _t(spark, folder)
+    names = sorted(r.model_name for r in complete_model_names(
+        t.model_registry, t.user_factors, t.movie_factors).collect())
+    parts = [scoring.cold_start_counts(t.ratings_test, _model(t, name)).select(
+        F.lit(name).alias("model_name"), "*") for name in names]
+    if not parts:
+        return spark.createDataFrame(
+            [], "model_name STRING, n_pairs BIGINT, n_dot BIGINT, n_user_missing BIGINT, n_movie_missing BIGINT")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def ranking_metrics_at_k(spark: SparkSession, folder: str, k: int = 10,
                          model_name: str = SERVING_MODEL) -> DataFrame:
     """Precision and recall at k against the movies each user rated 4 or more in the test set."""
