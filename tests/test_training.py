@@ -80,3 +80,26 @@ def test_grid_search_reports_every_setting_and_one_choice(spark, small):
     assert len(grid) == 4 and sum(r.chosen for r in grid) == 1
     best = min(grid, key=lambda r: (r.rmse, r.rank, -r.reg))
     assert best.chosen
+
+
+def test_periodic_retrain_publishes_or_keeps_and_refreshes(spark, small):
+    from cinerank.operators.feed import merge_rating_feed
+
+    row = model_jobs.periodic_retrain(spark, small, params=training.FitParams(rank=2, max_iter=3, reg=0.5)).first()
+    assert row.serving_model and isinstance(row.published, bool)
+    if not row.published:
+        assert row.serving_model == model_jobs.SERVING_MODEL
+    recs = spark.read.parquet(row.recommendations_path)
+    assert recs.count() == row.n_recommendations > 0
+    t = TableFolder(spark, small)
+    merged = merge_rating_feed(t.ratings, t.rating_feed).select("user_id", "movie_id")
+    assert recs.join(merged, ["user_id", "movie_id"], "left_semi").count() == 0
+    assert recs.groupBy("user_id").count().where("count > 10").count() == 0
+
+
+def test_save_model_copies_factors_under_a_generated_name(spark, small):
+    rec = model_jobs.save_model(spark, small).first()
+    t = TableFolder(spark, small)
+    src = t.user_factors.where(F.col("model_name") == model_jobs.SERVING_MODEL).count()
+    assert rec.model_name.startswith("SVD_Model_") and rec.model_name != model_jobs.SERVING_MODEL
+    assert rec.n_user_factors == src and rec.model_dir == "./models" and rec.rank == 8
