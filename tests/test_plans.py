@@ -20,7 +20,8 @@ JOBS = {name: getattr(analytics, name) for name in [
 JOBS.update({name: getattr(model, name) for name in [
     "score_pairs", "clip_rating", "rank_predictions", "evaluate_model", "recommend",
     "recommend_after_feed", "ranking_metrics_at_k", "similar_movies", "baseline_biases",
-    "baseline_predictor_rmse", "latest_complete_model", "model_store_integrity", "load_model"]})
+    "baseline_predictor_rmse", "latest_complete_model", "model_store_integrity", "load_model",
+    "evaluate_all_models", "cold_start_coverage"]})
 
 
 def _plan(df) -> str:
