@@ -56,11 +56,12 @@ def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     Rows that repeat both doc_id and text are copies too, and one of them stays."""
     groups = stored(exact_duplicates(docs, doc_id, text), "exact-duplicates")
-    gone = groups.where("NOT kept").select(F.col("doc_id").alias("__gone"), F.col("text_sha256").alias("__digest"))
+    # A table of its own, so that Spark knows its size when it chooses how to join.
+    gone = stored(groups.where("NOT kept").select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__digest")),
+                  "dropped-copies")
+    if groups.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs.join(gone, F.col(doc_id).eqNullSafe(F.col("__id")), "left_anti")
     digest = F.sha2(ascii_lower(F.coalesce(F.col(text), F.lit(""))), 256)
-    repeated = groups.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1")
-    if repeated.isEmpty() and groups.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return docs.join(gone.select("__gone"), F.col(doc_id) == F.col("__gone"), "left_anti")
     return (docs.withColumn("__text", digest)
-            .join(gone, F.col(doc_id).eqNullSafe(F.col("__gone")) & (F.col("__text") == F.col("__digest")), "left_anti")
+            .join(gone, F.col(doc_id).eqNullSafe(F.col("__id")) & (F.col("__text") == F.col("__digest")), "left_anti")
             .dropDuplicates([doc_id, "__text"]).drop("__text"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import exact_dedup, line_dedup, mixing, secrets, url_filter
+from cinerank.llm import decontaminate, exact_dedup, language_id, line_dedup, mixing, secrets, url_filter
 from cinerank.llm.tables import read_table
 
 # Which sites and sections to crawl: (verdict, host, path prefix).
@@ -53,3 +53,24 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
               for kind in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("secrets")).alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and how many words differ."""
+    return decontaminate.find_benchmark_items(read_table(spark, folder, "documents"),
+                                              read_table(spark, folder, "benchmark"))
+
+
+def text_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document and every web page; either ``doc_id`` or ``page_id`` is set.
+
+    A document declares its language in its label and belongs to its source; a page declares it in its
+    markup and belongs to its host."""
+    documents, pages = read_table(spark, folder, "documents"), read_table(spark, folder, "pages")
+    none = F.lit(None).cast("long")
+    declared = F.regexp_extract("html", r"""(?i)<html\b[^>]*?\blang\s*=\s*["']?([a-z]+)""", 1)
+    texts = documents.select("doc_id", none.alias("page_id"), "text", "lang", F.col("source").alias("host")).unionByName(
+        pages.select(none.alias("doc_id"), "page_id", F.array_join(line_dedup.html_lines(F.col("html")), "\n").alias("text"),
+                     declared.alias("lang"), url_filter.url_host(F.col("url")).alias("host")))
+    model = language_id.train_trigram_model(documents)
+    return language_id.identify_languages(texts, model, ["doc_id", "page_id"], "text", F.col("lang"), F.col("host"))
