@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from cinerank.llm.tables import stored
 from cinerank.llm.words import run_hash, split_words, text_slices, word_runs
@@ -115,6 +116,7 @@ def find_benchmark_items(
     spark = docs.sparkSession
     schema = (f"doc_id {docs.schema[doc_id].dataType.simpleString()}, "
               f"item_id {benchmark.schema[item_id].dataType.simpleString()}, distance int")
+    item_type = to_arrow_type(benchmark.schema[item_id].dataType)
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def scan(items: list[tuple[object, str]]) -> DataFrame:
@@ -123,9 +125,11 @@ def find_benchmark_items(
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows, data, starts in text_slices(batches, "text"):
                 found = sorted(index.value.search(data, starts).items())
+                if not found:
+                    continue
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id").take(pa.array([t for (t, _), _ in found], pa.int64())),
-                     pa.array([index.value.ids[i] for (_, i), _ in found]),
+                     pa.array([index.value.ids[i] for (_, i), _ in found], item_type),
                      pa.array([d for _, d in found], pa.int32())], ["doc_id", "item_id", "distance"])
 
         return texts.mapInArrow(search, schema)
