@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import decontaminate, exact_dedup, language_id, line_dedup, mixing, secrets, url_filter
+from cinerank.llm import decontaminate, exact_dedup, language_id, line_dedup, mixing, near_dedup, secrets, url_filter
 from cinerank.llm.tables import read_table
 
 # Which sites and sections to crawl: (verdict, host, path prefix).
@@ -74,3 +74,8 @@ def text_languages(spark: SparkSession, folder: str) -> DataFrame:
                      declared.alias("lang"), url_filter.url_host(F.col("url")).alias("host")))
     model = language_id.train_trigram_model(documents)
     return language_id.identify_languages(texts, model, ["doc_id", "page_id"], "text", F.col("lang"), F.col("host"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near-duplicates that it belongs to."""
+    return near_dedup.near_duplicates(read_table(spark, folder, "documents"))

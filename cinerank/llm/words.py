@@ -88,7 +88,7 @@ def word_runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 def run_hash(hashes: list[np.ndarray]) -> np.ndarray:
     """One hash for a sequence of word hashes, element by element."""
-    total = np.full(len(hashes[0]), len(hashes), np.uint64)
+    total = np.full(np.shape(hashes[0]), len(hashes), np.uint64)
     for k, h in enumerate(hashes):
         total += h * _PLACE[k]
     return mixed(total)
