@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import decontaminate, exact_dedup, language_id, line_dedup, mixing, near_dedup, secrets, url_filter
+from cinerank.llm import decontaminate, exact_dedup, language_id, line_dedup, mixing, near_dedup, repeats, secrets, url_filter
 from cinerank.llm.tables import read_table
 
 # Which sites and sections to crawl: (verdict, host, path prefix).
@@ -79,3 +79,8 @@ def text_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near-duplicates that it belongs to."""
     return near_dedup.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that shares a passage of at least 50 words, with where its repeated words are."""
+    return repeats.repeated_passages(read_table(spark, folder, "documents"))
