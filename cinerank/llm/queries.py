@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import decontaminate, exact_dedup, language_id, line_dedup, mixing, near_dedup, repeats, secrets, url_filter
+from cinerank.llm import decontaminate, exact_dedup, language_id, language_model, line_dedup, mixing, near_dedup, repeats, secrets, url_filter
 from cinerank.llm.tables import read_table
 
 # Which sites and sections to crawl: (verdict, host, path prefix).
@@ -84,3 +84,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that shares a passage of at least 50 words, with where its repeated words are."""
     return repeats.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability by a model of the documents that a hash of the id doesn't hold out."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    documents = read_table(spark, folder, "documents")
+    return (language_model.score_texts(documents, documents.where(~held_out))
+            .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"))

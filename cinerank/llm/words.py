@@ -30,6 +30,7 @@ class Words(NamedTuple):
     text: np.ndarray  # place of the word's text among the texts
     hash: np.ndarray
     first: np.ndarray  # place of each text's first word, and the number of words at the end
+    begin: np.ndarray  # place of each word's first byte
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -70,11 +71,11 @@ def split_words(data: np.ndarray, starts: np.ndarray) -> Words:
     begins[edges] = inside[edges]  # a text's first byte never continues the text before
     at = np.flatnonzero(begins)
     if not len(at):
-        return Words(at, at.astype(np.uint64), np.zeros(len(starts), np.int64))
+        return Words(at, at.astype(np.uint64), np.zeros(len(starts), np.int64), at)
     power, inverse = _powers(max(20, int(len(data)).bit_length()))
     hashes = mixed(np.add.reduceat(_BYTE[data] * power[:len(data)], at) * inverse[at])
     first = np.searchsorted(at, starts)
-    return Words(np.repeat(np.arange(len(starts) - 1), np.diff(first)), hashes, first)
+    return Words(np.repeat(np.arange(len(starts) - 1), np.diff(first)), hashes, first, at)
 
 
 def word_runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
