@@ -56,11 +56,12 @@ def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     Rows that repeat both doc_id and text are copies too, and one of them stays."""
     groups = stored(exact_duplicates(docs, doc_id, text), "exact-duplicates")
-    # A table of its own, so that Spark knows its size when it chooses how to join.
-    gone = stored(groups.where("NOT kept").select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__digest")),
-                  "dropped-copies")
+    dropped = groups.where("NOT kept").select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__digest"))
     if groups.groupBy("doc_id").count().where("count > 1").isEmpty():
+        # Ids alone, in a table of their own: small, and Spark knows its size when it chooses how to join.
+        gone = stored(dropped.select("__id"), "dropped-copies")
         return docs.join(gone, F.col(doc_id).eqNullSafe(F.col("__id")), "left_anti")
+    gone = stored(dropped, "dropped-copies")
     digest = F.sha2(ascii_lower(F.coalesce(F.col(text), F.lit(""))), 256)
     return (docs.withColumn("__text", digest)
             .join(gone, F.col(doc_id).eqNullSafe(F.col("__id")) & (F.col("__text") == F.col("__digest")), "left_anti")
