@@ -23,7 +23,7 @@ from cinerank.llm.words import Words, mixed, split_words, text_slices
 
 CLASSES, FREQUENT = 64, 23  # class 0 is the end of the text, then one for each of the most frequent words
 FEATURE_ROWS = 1 << 13  # for each of the three kinds of features
-BATCH = 8192
+BATCH, STEP = 8192, 4096  # tokens that are scored at once, and that make one gradient step
 HEAD_WORDS = 1 << 22  # words that executors hold in memory at most; the others' counts are joined
 BLOCKS = 64  # in which weights travel
 
@@ -143,8 +143,8 @@ def _averaged_weights(texts: DataFrame, start, rate: float) -> np.ndarray:
         weights, squares, bias = model.weights.copy(), np.zeros(len(model.weights), np.float32), model.bias
         for _, data, starts in text_slices(batches, "text"):
             classes, rows, _ = _tokens(model, data, split_words(data, starts))
-            for at in range(0, len(classes), BATCH):
-                _learn(weights, squares, bias, rows[:, at:at + BATCH], classes[at:at + BATCH], rate)
+            for at in range(0, len(classes), STEP):
+                _learn(weights, squares, bias, rows[:, at:at + STEP], classes[at:at + STEP], rate)
             seen += len(classes)
         if seen:
             yield packed({k: w * np.float32(seen) for k, w in enumerate(np.split(weights, BLOCKS))}, seen)
@@ -196,7 +196,7 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
             tail = pa.ListArray.from_arrays(np.searchsorted(rare, words.first).astype(np.int32), words.hash[rare].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(np.diff(words.first) + 1), pa.array(np.bincount(words.text[known], minlength=n)),
-                 pa.array(np.bincount(words.text[known], logs[at[known]], n)), pa.array(np.bincount(of, chosen, n)), tail],
+                 pa.array(np.bincount(words.text[known], logs[at[known]], n).astype(np.float64)), pa.array(np.bincount(of, chosen, n)), tail],
                 ["doc_id", "n_tokens", "n_known", "counts", "context", "rare"])
 
     scored = stored(

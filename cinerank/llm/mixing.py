@@ -85,12 +85,15 @@ def mix_schedule(
         .select("doc_id", "source", "size", "source_size", "target", "turn", served.alias("served")), "mix-queue")
     copies = F.array(*[F.struct(((F.lit(n) * F.col("source_size") + F.col("served")) / F.col("target")).alias("finish"),
                                 F.col("turn"), F.lit(n).alias("copy")) for n in range(max_repeats)])
-    timed = queue.withColumn("order", F.when((F.col("size") > 0) & (F.col("target") > 0), copies))
+    # A source stops at its target, with the document that crosses it only if that ends nearer to it.
+    near = 1 + F.col("size") / (2 * F.col("target"))
+    timed = queue.withColumn("order", F.when((F.col("size") > 0) & (F.col("target") > 0),
+                                             F.filter(copies, lambda at: at["finish"] <= near)))
     last = _last_within(timed.select("size", F.explode("order").alias("at")), budget, sum(r.rows for r in stats))
     taken = F.lit(0) if last is None else F.size(F.filter(F.coalesce("order", F.array()), lambda at: at <= last))
     return (timed.withColumn("copies", taken)
             .select("doc_id", "source", "size", "source_size", "target", "copies",
-                    (F.col("size") * F.col("copies")).alias("taken"), F.col("order")[0]["finish"].alias("finish")))
+                    (F.col("size") * F.col("copies")).alias("taken"), F.get("order", F.lit(0))["finish"].alias("finish")))
 
 
 def _last_within(copies: DataFrame, budget: float, rows: int):
