@@ -116,14 +116,15 @@ def dot_or_zero(p: Column | str, q: Column | str) -> Column:
 def parse_unsigned_long(text: Column | str) -> Column:
     """Digits-only text (after trimming spaces) that fits a signed 64-bit value, else NULL."""
     t = F.trim(_col(text))
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))
 
 
 def parse_signed(text: Column | str, to_type: str) -> Column:
     """Optionally '-'-signed digits (after trimming spaces) that fit ``to_type``, else NULL."""
     t = F.trim(_col(text))
-    return F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast(to_type))
+    return F.when(t.rlike(r"^-?[0-9]+\z"), t.try_cast(to_type))
 
 
 def drop_one_trailing_cr(text: Column | str) -> Column:
-    return F.regexp_replace(_col(text), "\r$", "")
+    t = _col(text)
+    return F.when(t.endswith("\r"), F.left(t, F.length(t) - 1)).otherwise(t)

@@ -226,7 +226,7 @@ GROUP BY movie_id
 """
 
 # Release dates are 'dd-Mon-yyyy' with English month abbreviations.
-RELEASE_DATE_PATTERN = r"^[0-9]{2}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}$"
+RELEASE_DATE_PATTERN = r"^[0-9]{2}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}\z"
 
 
 def release_year(release_date: Column | str) -> Column:
@@ -292,9 +292,12 @@ def controversial_movies(movies: DataFrame, ratings: DataFrame, n: int = 10,
         .agg(
             F.count("*").alias("n_ratings"),
             F.avg("rating").alias("average_rating"),
-            F.stddev_samp("rating").alias("stddev_rating"),
+            F.sum(F.col("rating").cast("long")).alias("_s"),
+            F.sum((F.col("rating") * F.col("rating")).cast("long")).alias("_ss"),
         )
         .where(F.col("n_ratings") >= min_ratings)
+        # From exact sums, so that equal spreads tie whatever the order of the rows.
+        .withColumn("stddev_rating", _sample_stddev(F.col("n_ratings"), F.col("_s"), F.col("_ss")))
     )
     stats = movies.select("movie_id", "title").join(per_movie, "movie_id", "inner")
     order = [F.col("stddev_rating").desc(), F.col("movie_id").asc()]
@@ -306,7 +309,8 @@ def controversial_movies(movies: DataFrame, ratings: DataFrame, n: int = 10,
 CONTROVERSIAL_MOVIES_SQL = """
 WITH s AS (
   SELECT m.movie_id, m.title, count(*) AS n_ratings, avg(r.rating) AS average_rating,
-         stddev_samp(r.rating) AS stddev_rating
+         sqrt(CAST(count(*) * sum(r.rating * r.rating) - sum(r.rating) * sum(r.rating) AS DOUBLE)
+              / (CAST(count(*) AS DOUBLE) * (count(*) - 1))) AS stddev_rating
   FROM movies m JOIN ratings r ON r.movie_id = m.movie_id
   WHERE r.rating IS NOT NULL
   GROUP BY m.movie_id, m.title HAVING count(*) >= 20

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.operators import approx, catalog, feed, quality, users
+from cinerank import session
 from cinerank.session import new_run_dir, publish_table
 from cinerank.sources import tables
 from cinerank.sources.tables import TableFolder
@@ -303,7 +304,7 @@ def name_and_project(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_rating_files(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
     """Validate incoming rating lines, quarantine bad ones, append the rest once."""
     from cinerank.sources import delimited
-    state = state_dir or new_run_dir(spark, "ingest_rating_files")
+    state = state_dir or session.state_dir(spark, "ingest_rating_files", folder)
     return delimited.ingest_rating_files(spark, _t(spark, folder).rating_lines, state)
 
 
@@ -324,4 +325,4 @@ def unrated_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "approx", "catalog", "feed", "quality", "users",
-    "new_run_dir", "tables", "TableFolder", "annotations"}]
+    "new_run_dir", "session", "tables", "TableFolder", "annotations"}]

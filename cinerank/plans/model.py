@@ -16,7 +16,7 @@ from cinerank.model.factors import (FactorModel, complete_model_names, latest_re
                                     load_factor_model)
 from cinerank.model.store import ModelStore
 from cinerank.operators.feed import unique_events
-from cinerank.session import cut_lineage, new_run_dir, publish_table
+from cinerank.session import cut_lineage, new_run_dir, publish_table, state_dir
 from cinerank.sources.tables import REGISTRY_COLUMNS, TableFolder
 
 SERVING_MODEL = "SVD_Model_20261201_020000"
@@ -317,7 +317,7 @@ def fit_or_load(spark: SparkSession, folder: str, model_name: str = SERVING_MODE
     """Reuse a complete stored model by name; otherwise train on the base ratings, evaluate on
     the holdout and save (factors first, record last). Returns the record and ``trained``."""
     t = _t(spark, folder)
-    store = ModelStore(spark, store_dir or new_run_dir(spark, "model_store"), t.model_registry,
+    store = ModelStore(spark, store_dir or state_dir(spark, "model_store", folder), t.model_registry,
                        t.user_factors, t.movie_factors)
     trained = False
     if not store.is_complete(model_name):
@@ -363,7 +363,7 @@ def fold_in_new_users(spark: SparkSession, folder: str, model_name: str = SERVIN
 
 def periodic_retrain(spark: SparkSession, folder: str, model_name: str = SERVING_MODEL,
                      n: int = DEFAULT_N,
-                     params: training.FitParams = training.FitParams(rank=10, max_iter=10, reg=0.5)) -> DataFrame:
+                     params: training.FitParams = FIT_PARAMS) -> DataFrame:
     """Scheduled retraining: merge the feed into the snapshot, train a candidate on the merged
     ratings, compare it with the serving model on the same holdout, publish it if it is at
     least as good (and clears the damped-bias bar), then refresh every user's recommendations

@@ -8,6 +8,7 @@ a fresh sub-folder, so nothing written by an earlier run is ever removed or over
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -69,6 +70,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/cinerank/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def state_dir(spark: SparkSession, job: str, folder: str) -> str:
+    """The lasting folder of ``job`` for the tables in ``folder``: each run finds what earlier runs left.
+
+    It lies below ``spark.cinerank.stateDir`` if that is set, else below the checkpoint folder."""
+    root = spark.conf.get("spark.cinerank.stateDir", "") or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/cinerank/state/{job}/{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
+
+
 def cut_lineage(df):
     """Materialise ``df`` once into the shared checkpoint folder and return it with a fresh
     lineage. The frame is persisted first, so the checkpoint write reads the cached blocks

@@ -72,7 +72,7 @@ def name_by_position(df: DataFrame, names: list[str], keep: list[str] | None = N
 
 
 def _blank(line) -> F.Column:
-    return line.rlike(r"^[ \t]*$")
+    return line.rlike(r"^[ \t]*\z")
 
 
 # Ratings lines ----------------------------------------------------------------------------

@@ -61,3 +61,22 @@ def test_ingest_movie_catalog(spark, request, which):
     want = sorted(tuple(r[c] for c in CATALOG_COLUMNS) for r in catalog.values())
     got = sorted(tuple(r) for r in analytics.ingest_movie_catalog(spark, folder).collect())
     assert got == want
+
+
+def test_one_carriage_return_is_dropped(spark):
+    from cinerank.functions.columns import drop_one_trailing_cr
+
+    lines = ["a\r\r", "a\r", "a", "\r", "", None, "a\r\n"]
+    table = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "id int, line string")
+    found = [r[0] for r in table.orderBy("id").select(drop_one_trailing_cr("line")).collect()]
+    assert found == ["a\r", "a", "a", "", "", None, "a\r\n"]
+
+
+def test_equal_spreads_tie_whatever_the_order_of_rows(spark):
+    from cinerank.operators.catalog import controversial_movies
+
+    ratings = [(m, r) for m in range(1, 13) for r in [1, 5, 3, 2, 4, 1, 5] * 5]
+    ratings.sort(key=lambda x: hash((x[0] * 7919, x[1], 3)))
+    movies = spark.createDataFrame([(m, f"m{m}") for m in range(1, 13)], "movie_id long, title string")
+    table = spark.createDataFrame(ratings, "movie_id long, rating int").repartition(7)
+    assert [r.movie_id for r in controversial_movies(movies, table).orderBy("rank").collect()] == list(range(1, 11))
