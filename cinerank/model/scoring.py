@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions.columns import (RATING_MAX, RATING_MIN, clip_rating, dot_or_zero, title_or_unknown,
-                                        usable_features)
+                                        usable_features, utc_date_of)
 from cinerank.model.blocks import blocked_top_n, blocked_unseen_pairs
 from cinerank.model.factors import FactorModel
 
@@ -83,6 +83,25 @@ def evaluate(rows: DataFrame, model: FactorModel, rating_col: str = "rating") ->
     )
 
 
+def error_by_day(events: DataFrame, model: FactorModel) -> DataFrame:
+    """Per UTC day of ``event_time``: rated events, those whose user or movie the model has no factors
+    for, and the error of its estimates."""
+    known_users = model.user_factors.select("user_id", F.lit(True).alias("_u"), "bias", "features")
+    known_movies = model.movie_factors.select("movie_id", F.lit(True).alias("_m"), F.col("bias").alias("_bi"),
+                                              F.col("features").alias("_q"))
+    joined = (events.where(F.col("rating").isNotNull())
+              .join(known_users, "user_id", "left").join(known_movies, "movie_id", "left"))
+    estimate = clip_rating(F.lit(float(model.global_mean)) + F.coalesce("bias", F.lit(0.0))
+                           + F.coalesce("_bi", F.lit(0.0)) + dot_or_zero("features", "_q"))
+    error = F.col("_error")
+    return joined.select(
+        utc_date_of("event_time").alias("day"), (F.col("_u").isNull() | F.col("_m").isNull()).alias("_cold"),
+        (estimate - F.col("rating")).alias("_error"),
+    ).groupBy("day").agg(
+        F.count("*").alias("n_events"), F.count_if("_cold").alias("n_cold"),
+        F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae"))
+
+
 def recommend_for(users: DataFrame, seen: DataFrame, catalog: DataFrame, model: FactorModel,
                   n: int = DEFAULT_N, block: int | None = None) -> DataFrame:
     """Top ``n`` unseen catalogue movies per requested user: ``(user_id, rank, movie_id,
@@ -205,6 +224,21 @@ RECOMMEND_AFTER_FEED_SQL = _recommend_sql(
     "SELECT user_id, movie_id FROM ratings WHERE movie_id IS NOT NULL "
     "UNION SELECT user_id, movie_id FROM rating_feed")
 
+RECOMMEND_FOR_USERS_SQL = _recommend_sql(
+    "SELECT DISTINCT user_id FROM user_requests WHERE kind = 'recommend' AND user_id IN (SELECT user_id FROM ratings)",
+    "SELECT DISTINCT user_id, movie_id FROM ratings WHERE movie_id IS NOT NULL")
+
+MODEL_ERROR_ON_FEED_SQL = f"""
+WITH {_model_ctes(SERVING_MODEL_NAME)},
+e AS (SELECT DISTINCT * FROM rating_feed WHERE rating IS NOT NULL),
+s AS (SELECT CAST(e.event_time AT TIME ZONE 'UTC' AS DATE) AS day,
+             u.user_id IS NULL OR m.movie_id IS NULL AS cold, {_CLIP.format(x=_RAW_SCORE)} - e.rating AS error
+      FROM e CROSS JOIN mu LEFT JOIN uf u ON u.user_id = e.user_id LEFT JOIN mf m ON m.movie_id = e.movie_id)
+SELECT day, count(*) AS n_events, count(*) FILTER (WHERE cold) AS n_cold, sqrt(avg(error ^ 2)) AS rmse,
+       avg(abs(error)) AS mae
+FROM s GROUP BY day
+"""
+
 RECOMMEND_ALL_USERS_SQL = _recommend_sql(
     "SELECT DISTINCT user_id FROM ratings",
     "SELECT DISTINCT user_id, movie_id FROM ratings WHERE movie_id IS NOT NULL")

@@ -205,16 +205,18 @@ WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.movie_id = m.movie_id)
 
 
 def orphan_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Ratings whose movie is missing from the catalogue, summarised per missing id."""
-    orphans = ratings.where(F.col("movie_id").isNotNull()).join(
-        movies.select("movie_id"), "movie_id", "left_anti"
-    )
-    return orphans.groupBy("movie_id").agg(
-        F.count("*").alias("n_rows"),
-        F.countDistinct("user_id").alias("n_users"),
-        F.min("timestamp").alias("first_seen"),
-        F.max("timestamp").alias("last_seen"),
+    """Ratings whose movie is missing from the catalogue, summarised per missing id.
+
+    Ratings are folded per (movie, user) and then per movie, so that the join sees one row per movie."""
+    per_user = ratings.where(F.col("movie_id").isNotNull()).groupBy("movie_id", "user_id").agg(
+        F.count("*").alias("n"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    per_movie = per_user.groupBy("movie_id").agg(
+        F.sum("n").alias("n_rows"),
+        F.count("*").alias("n_users"),
+        F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"),
     )
+    return per_movie.join(movies.select("movie_id"), "movie_id", "left_anti")
 
 
 ORPHAN_RATINGS_SQL = """
@@ -397,9 +399,9 @@ def movie_median_rating(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     middle position(s). No movie's ratings are ever gathered into one place."""
     hist = (
         ratings.where(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
-        .join(movies.select("movie_id"), "movie_id", "left_semi")
         .groupBy("movie_id", "rating")
         .agg(F.count("*").alias("c"))
+        .join(movies.select("movie_id"), "movie_id", "left_semi")
     )
     w = Window.partitionBy("movie_id").orderBy("rating")
     cum = hist.select(

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators import approx, catalog, feed, quality, users
+from cinerank.operators import affinity, approx, catalog, feed, quality, users
 from cinerank import session
-from cinerank.session import new_run_dir, publish_table
+from cinerank.session import new_run_dir, publish_folder, publish_table
 from cinerank.sources import tables
 from cinerank.sources.tables import TableFolder
 
@@ -147,6 +147,12 @@ def top_movies_per_genre(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.top_movies_per_genre(t.movies, t.ratings)
 
 
+def movies_liked_together(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For each movie, the k others that share the largest part of its fans."""
+    t = _t(spark, folder)
+    return affinity.movies_liked_together(t.ratings, t.movies, k)
+
+
 # User analytics ---------------------------------------------------------------------------
 
 def user_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,6 +182,11 @@ def user_activity_stats(spark: SparkSession, folder: str) -> DataFrame:
     return users.user_activity_stats(_t(spark, folder).ratings)
 
 
+def user_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and month: ratings count, mean, and its change since the month before."""
+    return users.user_rating_trend(_t(spark, folder).ratings)
+
+
 def user_genre_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per user and genre: ratings count, mean and share."""
     t = _t(spark, folder)
@@ -316,6 +327,16 @@ def ingest_movie_catalog(spark: SparkSession, folder: str) -> DataFrame:
                                           new_run_dir(spark, "ingest_movie_catalog"))
 
 
+def build_tables_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """First start from raw files: publish the movies and ratings tables that their valid lines make up,
+    as the folder ``built_tables`` that every other job can read, and summarise them per movie."""
+    from cinerank.sources import delimited
+    t = _t(spark, folder)
+    movies, ratings = delimited.tables_from_lines(t.movie_lines, t.rating_lines)
+    built = _t(spark, publish_folder({"movies": movies, "ratings": ratings}, "built_tables"))
+    return delimited.summarise_per_movie(built.movies, built.ratings)
+
+
 def unrated_movies(spark: SparkSession, folder: str) -> DataFrame:
     """For every user, the catalogue movies they have not rated."""
     from cinerank.model.scoring import unrated_movies as _unrated
@@ -324,5 +345,5 @@ def unrated_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "approx", "catalog", "feed", "quality", "users",
-    "new_run_dir", "session", "tables", "TableFolder", "annotations"}]
+    "DataFrame", "SparkSession", "F", "affinity", "approx", "catalog", "feed", "quality", "users",
+    "new_run_dir", "publish_folder", "publish_table", "session", "tables", "TableFolder", "annotations"}]

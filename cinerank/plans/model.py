@@ -27,9 +27,22 @@ def _t(spark: SparkSession, folder: str) -> TableFolder:
     return TableFolder(spark, folder)
 
 
+def model_store(spark: SparkSession, folder: str) -> ModelStore:
+    """The lasting store of models trained or saved for the tables in ``folder``."""
+    return ModelStore(spark, state_dir(spark, "model_store", folder))
+
+
+def stored_model(spark: SparkSession, folder: str, name: str = SERVING_MODEL) -> FactorModel:
+    """Model ``name`` from the tables in ``folder`` or, if they don't hold it, from the model store."""
+    t = _t(spark, folder)
+    if t.model_registry.where(F.col("model_name") == name).isEmpty():
+        store = model_store(spark, folder)
+        return load_factor_model(store.registry(), store.user_factors(), store.movie_factors(), name)
+    return load_factor_model(t.model_registry, t.user_factors, t.movie_factors, name, require_complete=False)
+
+
 def _model(t: TableFolder, name: str = SERVING_MODEL) -> FactorModel:
-    return load_factor_model(t.model_registry, t.user_factors, t.movie_factors, name,
-                             require_complete=False)
+    return stored_model(t.spark, t.folder, name)
 
 
 # Scoring and ranking ----------------------------------------------------------------------
@@ -124,6 +137,12 @@ def evaluate_all_models(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def model_error_on_feed(spark: SparkSession, folder: str, model_name: str = SERVING_MODEL) -> DataFrame:
+    """The stored model's error on newly arriving ratings per day, and how many it knows nothing about."""
+    t = _t(spark, folder)
+    return scoring.error_by_day(unique_events(t.rating_feed), _model(t, model_name))
+
+
 def cold_start_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per complete stored model: distinct test pairs scored with a dot product, and those
     whose user or movie has no factor row - the cold-start share behind a model's error."""
@@ -291,6 +310,9 @@ def regularized_biases(spark: SparkSession, folder: str) -> DataFrame:
 # Factor-model settings used by the jobs below; rank 100 is the model's documented default.
 FIT_PARAMS = training.FitParams(rank=100, max_iter=20, reg=0.5, seed=42)
 
+BACKTEST_MONTHS = ("2026-09-01", "2026-10-01", "2026-11-01")
+BACKTEST_PARAMS = training.FitParams(rank=10, max_iter=10, reg=0.5, seed=42)
+
 
 def _split(t: TableFolder):
     split = cut_lineage(training.holdout_split(training.training_triples(t.ratings_base)))
@@ -343,6 +365,13 @@ def tune_model_hyperparameters(spark: SparkSession, folder: str) -> DataFrame:
     return training.tune(_t(spark, folder).ratings_base)
 
 
+def retraining_backtest(spark: SparkSession, folder: str, months: tuple[str, ...] = BACKTEST_MONTHS,
+                        params: training.FitParams = BACKTEST_PARAMS) -> DataFrame:
+    """Whether monthly retraining pays: per month, the error of a model trained on everything before it
+    and of one trained before the first month only."""
+    return training.retraining_backtest(_t(spark, folder).ratings, months, params)
+
+
 def fold_in_new_users(spark: SparkSession, folder: str, model_name: str = SERVING_MODEL) -> DataFrame:
     """Bias and factors for feed users (3+ current feed ratings) the model does not cover;
     the new rows are appended to a user-factor table under the same model name."""

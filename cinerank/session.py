@@ -108,6 +108,19 @@ def publish_table(df, name: str) -> str:
     return path
 
 
+def publish_folder(tables: dict, name: str) -> str:
+    """Publish several tables as one version, ``<version>/<table>.parquet``, that any job can take as its
+    folder. The version becomes current once the last table is written."""
+    spark = next(iter(tables.values())).sparkSession
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    path = f"{published_root(spark, name)}/{stamp}-{uuid.uuid4().hex[:8]}"
+    for table, df in tables.items():
+        df.write.parquet(f"{path}/{table}.parquet")
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    marker.getFileSystem(spark._jsc.hadoopConfiguration()).create(marker).close()
+    return path
+
+
 def current_version(spark: SparkSession, name: str) -> str | None:
     """Path of the newest complete version of published table ``name`` (None if none)."""
     jvm = spark._jvm

@@ -190,6 +190,23 @@ def upsert_catalog(movies: DataFrame, valid_updates: DataFrame) -> DataFrame:
     return kept.unionByName(winners.select(*CATALOG_COLUMNS))
 
 
+def tables_from_lines(movie_lines: DataFrame, rating_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``movies`` and ``ratings`` tables that the valid lines of catalogue and rating files make up."""
+    valid = validate_catalog_lines(movie_lines).where(F.col("reason").isNull())
+    winners = valid.groupBy("movie_id").agg(
+        F.max_by(F.struct(*CATALOG_COLUMNS[1:]), F.struct("file_name", "line_no")).alias("_w"))
+    ratings = validate_rating_lines(rating_lines).where(F.col("reason").isNull())
+    return winners.select("movie_id", "_w.*"), ratings.select(*RATINGS_SCHEMA.names)
+
+
+def summarise_per_movie(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Title, number of ratings and mean for every movie found in either table."""
+    per_movie = ratings.groupBy("movie_id").agg(
+        F.count("*").alias("n_ratings"), F.avg("rating").alias("average_rating"))
+    return movies.select("movie_id", "title").join(per_movie, "movie_id", "full").select(
+        "movie_id", "title", F.coalesce("n_ratings", F.lit(0)).cast("long").alias("n_ratings"), "average_rating")
+
+
 # Ingestion with a manifest ----------------------------------------------------------------
 
 _MANIFEST_SCHEMA = T.StructType([
@@ -312,3 +329,19 @@ SELECT line_id, file_name, line_no, u AS user_id, m AS movie_id, CAST(r AS INTEG
 FROM p WHERE nf = 4 AND u IS NOT NULL AND m IS NOT NULL AND r IS NOT NULL AND ts IS NOT NULL
   AND r BETWEEN 1 AND 5 AND u >= 1 AND m >= 1
 """
+
+_LATIN1 = ("array_to_string(list_transform(range(octet_length(raw)), "
+           "lambda i: chr(CAST('0x' || substr(hex(raw), 2 * i + 1, 2) AS INT))), '')")
+_FLAGS_VALID = "len(list_filter(f[6:24], lambda x: x NOT IN ('0', '1'))) = 0"
+
+BUILD_TABLES_FROM_FILES_SQL = f"""
+WITH r AS ({INGEST_RATING_FILES_SQL}),
+c AS (SELECT file_name, line_no, string_split(regexp_replace({_LATIN1}, '\\r$', ''), '|') AS f
+      FROM movie_lines),
+v AS (SELECT *, TRY_CAST(trim(f[1]) AS BIGINT) AS movie_id FROM c
+      WHERE len(f) = 24 AND regexp_full_match(trim(f[1]), '[0-9]+') AND {_FLAGS_VALID}),
+m AS (SELECT movie_id, nullif(f[2], '') AS title FROM v WHERE movie_id >= 1
+      QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY file_name DESC, line_no DESC) = 1),
+a AS (SELECT movie_id, count(*) AS n_ratings, avg(rating) AS average_rating FROM r GROUP BY 1)
+SELECT movie_id, title, coalesce(n_ratings, 0) AS n_ratings, average_rating FROM m FULL JOIN a USING (movie_id)
+"""

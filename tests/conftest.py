@@ -14,7 +14,7 @@ import pytest
 from cinerank.session import create_session
 
 TABLES = ["ratings", "ratings_base", "ratings_test", "movies", "movie_lines", "rating_lines",
-          "rating_feed", "model_registry", "user_factors", "movie_factors"]
+          "rating_feed", "user_requests", "model_registry", "user_factors", "movie_factors"]
 
 
 @pytest.fixture(scope="session")

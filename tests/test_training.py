@@ -82,6 +82,21 @@ def test_grid_search_reports_every_setting_and_one_choice(spark, small):
     assert best.chosen
 
 
+def test_backtest_trains_on_earlier_months_only(spark, small):
+    params = training.FitParams(rank=2, max_iter=3, reg=0.5)
+    first, second = model_jobs.retraining_backtest(spark, small, ("2026-10-01", "2026-11-01"), params).collect()
+    assert second.n_train == first.n_train + first.n_test
+    assert first.rmse_retrained == first.rmse_kept and second.rmse_retrained != second.rmse_kept
+    # With all of that month's ratings turned round, its models and counts stay the same.
+    ratings = TableFolder(spark, small).ratings
+    turned = ratings.withColumn("rating", F.when(F.col("timestamp") >= 1793491200, 6 - F.col("rating")).otherwise(
+        F.col("rating")))  # from 2026-11-01
+    again = training.retraining_backtest(turned, ("2026-10-01", "2026-11-01"), params).collect()
+    assert again[0].n_train == first.n_train and abs(again[0].rmse_kept - first.rmse_kept) < 1e-6
+    early = training.retraining_backtest(ratings, ("1990-01-01", "1991-01-01"), params)
+    assert early.count() == 0
+
+
 def test_periodic_retrain_publishes_or_keeps_and_refreshes(spark, small):
     from cinerank.operators.feed import merge_rating_feed
 
