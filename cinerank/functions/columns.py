@@ -95,9 +95,9 @@ def pair_fold(user: Column | str, movie: Column | str, folds: int = 5, seed: str
 
 
 def usable_features(features: Column | str) -> Column:
-    """Features that can enter a dot product: non-NULL and holding no NULL element."""
+    """Features that can enter a dot product: non-NULL and holding no NULL or NaN element."""
     f = _col(features)
-    return f.isNotNull() & F.forall(f, lambda x: x.isNotNull())
+    return f.isNotNull() & F.forall(f, lambda x: x.isNotNull() & ~F.isnan(x))
 
 
 def dot_or_zero(p: Column | str, q: Column | str) -> Column:

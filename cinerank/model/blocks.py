@@ -12,7 +12,8 @@ block per user).
 Cells are bounded by the block size whatever the key distribution: a user with a huge
 history contributes at most one block's worth of excluded pairs to any cell.
 
-Scores are formed with the same operation order as the relational expression
+A matrix product scores the whole cell. Entries that can be among a user's best within its rounding
+error are then scored again in the same order of operations as the relational expression
 (``((mu + b_u) + b_i) + dot`` with the dot product summed term by term from 0.0), so the blocked
 and the relational paths agree to the bit.
 """
@@ -27,6 +28,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinerank.functions.columns import usable_features
+
 DEFAULT_BLOCK = 2048
 
 
@@ -39,89 +42,52 @@ def _n_blocks(n_rows: int, block: int) -> int:
 
 
 def _matrix(features: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """Stack feature arrays into a float64 matrix (rows padded with 0) and their usable
-    lengths (-1 for NULL features or features holding a NULL)."""
-    n = len(features)
-    lengths = np.full(n, -1, dtype=np.int64)
-    vals = features.to_numpy()
-    width = 0
-    rows = []
-    for i, v in enumerate(vals):
-        if v is None:
-            rows.append(None)
-            continue
-        obj = np.asarray(v, dtype=object)
-        if any(x is None for x in obj):
-            rows.append(None)
-            continue
-        # Arrow hands NULL elements of a float list to pandas as NaN.
-        arr = np.asarray(v, dtype=np.float32).astype(np.float64)
-        if np.isnan(arr).any():
-            rows.append(None)
-            continue
-        rows.append(arr)
-        lengths[i] = len(arr)
-        width = max(width, len(arr))
-    mat = np.zeros((n, width), dtype=np.float64)
-    for i, arr in enumerate(rows):
-        if arr is not None and len(arr):
-            mat[i, : len(arr)] = arr
-    return mat, lengths
+    """Stack feature arrays into a float64 matrix (rows padded with 0) and their lengths (-1 for NULL)."""
+    arrays = [np.zeros(0, np.float32) if v is None else v for v in features]
+    sizes = np.array([len(v) for v in arrays], dtype=np.int64)
+    mat = np.zeros((len(arrays), sizes.max(initial=0)), dtype=np.float64)
+    mat[np.arange(mat.shape[1]) < sizes[:, None]] = np.concatenate(arrays) if arrays else 0.0
+    return mat, np.where(features.isna(), -1, sizes)
 
 
 def _dot_by_length(P, lp, Q, lq) -> np.ndarray:
-    """Pairwise dot products, term by term from 0.0, only where both lengths are equal and
-    usable; 0 elsewhere.
-
-    The commonest length is done in place over the whole matrix, with rows of any other
-    length zeroed (their terms add exactly 0.0); rarer lengths fill their own sub-matrix."""
-    out = np.zeros((P.shape[0], Q.shape[0]), dtype=np.float64)
-    lengths, counts = np.unique(lp[lp >= 0], return_counts=True)
-    if len(lengths) == 0:
-        return out
-    main = int(lengths[np.argmax(counts)])
-    if (lq == main).any():
-        pm = np.where((lp == main)[:, None], P[:, :main], 0.0)
-        qm = np.where((lq == main)[:, None], Q[:, :main], 0.0)
-        for k in range(main):
-            out += np.multiply.outer(pm[:, k], qm[:, k])
-    for length in lengths:
-        if int(length) == main:
-            continue
-        ui = np.nonzero(lp == length)[0]
-        mi = np.nonzero(lq == length)[0]
-        if len(ui) == 0 or len(mi) == 0:
-            continue
-        acc = np.zeros((len(ui), len(mi)), dtype=np.float64)
-        for k in range(int(length)):
-            acc += np.multiply.outer(P[ui, k], Q[mi, k])
-        out[np.ix_(ui, mi)] = acc
+    """Pairwise dot products where both lengths are equal, 0 elsewhere. Rounding depends on the order in
+    which the matrix product adds its terms."""
+    out = np.zeros((len(P), len(Q)))
+    for length in np.intersect1d(lp[lp > 0], lq):
+        u, m = np.flatnonzero(lp == length), np.flatnonzero(lq == length)
+        out[np.ix_(u, m)] = P[u, :length] @ Q[m, :length].T
     return out
 
 
-def _norms(M, lengths) -> np.ndarray:
-    out = np.zeros(M.shape[0], dtype=np.float64)
-    for i in range(M.shape[0]):
-        acc = 0.0
-        for k in range(max(int(lengths[i]), 0)):
-            acc = acc + M[i, k] * M[i, k]
-        out[i] = math.sqrt(acc)
-    return out
+def _exact_dots(P, lp, Q, lq, r, c) -> np.ndarray:
+    """Dot products of the pairs ``(r, c)`` alone, term by term from 0.0."""
+    out = np.zeros(len(r))
+    for k in range(min(P.shape[1], Q.shape[1])):
+        out += P[r, k] * Q[c, k]
+    return np.where(lp[r] == lq[c], out, 0.0)
+
+
+def _norms(M) -> np.ndarray:
+    """Euclidean lengths of the rows, squares added term by term."""
+    out = np.zeros(len(M))
+    for k in range(M.shape[1]):
+        out += M[:, k] * M[:, k]
+    return np.sqrt(out)
 
 
-def _top_n_mask(S: np.ndarray, n: int) -> np.ndarray:
-    """Boolean mask of each row's ``n`` best entries: highest score, ties to the lower
-    column (columns are in ascending id order). ``-inf`` marks excluded entries."""
-    rows, cols = S.shape
-    if cols == 0:
-        return np.zeros_like(S, dtype=bool)
-    k = min(n, cols)
-    kth = np.partition(S, cols - k, axis=1)[:, cols - k]
-    gt = S > kth[:, None]
-    eq = S == kth[:, None]
-    need = k - gt.sum(axis=1)
-    take_eq = eq & (np.cumsum(eq, axis=1) <= need[:, None])
-    return (gt | take_eq) & np.isfinite(S)
+def _contenders(S: np.ndarray, n: int, margin: float) -> tuple[np.ndarray, np.ndarray]:
+    """Entries that can be among their row's ``n`` best if every score may be off by ``margin``."""
+    k = min(n, S.shape[1])
+    kth = np.partition(S, S.shape[1] - k, axis=1)[:, S.shape[1] - k]
+    return np.nonzero((S >= (kth - 2 * margin)[:, None]) & (S > -np.inf))
+
+
+def _first_of_rows(r: np.ndarray, c: np.ndarray, score: np.ndarray, n: int) -> np.ndarray:
+    """Places of each row's ``n`` best entries: highest score, ties to the lower column."""
+    order = np.lexsort((c, -score, r))
+    rows = r[order]
+    return order[np.arange(len(rows)) - np.searchsorted(rows, rows) < n]
 
 
 def _scorer(mode: str, mu: float, lo: float, hi: float, n: int):
@@ -138,24 +104,36 @@ def _scorer(mode: str, mu: float, lo: float, hi: float, n: int):
         mids = movies["movie_id"].to_numpy(dtype=np.int64)
         P, lp = _matrix(users["features"])
         Q, lq = _matrix(movies["features"])
-        dot = _dot_by_length(P, lp, Q, lq)
+        S = _dot_by_length(P, lp, Q, lq)
+        size = _norms(P).max(initial=0.0) * _norms(Q).max(initial=0.0)
         if mode == "biased":
-            bu = users["bias"].fillna(0.0).to_numpy(dtype=np.float64)
+            bu = mu + users["bias"].fillna(0.0).to_numpy(dtype=np.float64)
             bi = movies["bias"].fillna(0.0).to_numpy(dtype=np.float64)
-            S = (mu + bu)[:, None] + bi[None, :]
-            S += dot
-            np.clip(S, lo, hi, out=S)  # NaN stays NaN
+            size += np.abs(bu).max() + np.abs(bi).max()
+
+            def score(dot, r, c):
+                return np.clip(bu[r] + bi[c] + dot, lo, hi)
         else:
-            S = dot / np.multiply.outer(_norms(P, lp), _norms(Q, lq))
-            S = np.where(np.equal.outer(uids, mids), -np.inf, S)
+            np_, nq = _norms(P), _norms(Q)
+            size = 1.0
+
+            def score(dot, r, c):
+                return dot / (np_[r] * nq[c])
+        S = score(S, np.arange(len(P))[:, None], np.arange(len(Q))[None, :])
+        S[np.isnan(S)] = -np.inf
+        if mode == "cosine":
+            S[np.equal.outer(uids, mids)] = -np.inf
         seen = left[left["kind"] == 1]
         if len(seen):
             r = pd.Index(uids).get_indexer(seen["user_id"].to_numpy(dtype=np.int64))
             c = pd.Index(mids).get_indexer(seen["movie_id"].to_numpy(dtype=np.int64))
             ok = (r >= 0) & (c >= 0)
             S[r[ok], c[ok]] = -np.inf
-        ri, ci = np.nonzero(_top_n_mask(S, n))
-        return pd.DataFrame({"user_id": uids[ri], "movie_id": mids[ci], "score": S[ri, ci]})
+        # Far above the rounding error of a sum of as many terms.
+        r, c = _contenders(S, n, 8 * (P.shape[1] + 4) * np.finfo(np.float64).eps * size)
+        exact = score(_exact_dots(P, lp, Q, lq, r, c), r, c)
+        best = _first_of_rows(r, c, exact, n)
+        return pd.DataFrame({"user_id": uids[r[best]], "movie_id": mids[c[best]], "score": exact[best]})
 
     return run
 
@@ -166,16 +144,18 @@ _SCORE_SCHEMA = T.StructType([
     T.StructField("score", T.DoubleType()),
 ])
 
-def _layout(left: DataFrame, right: DataFrame, exclude: DataFrame | None, block: int):
-    n_left = left.count()
-    n_right = right.count()
-    bu, bm = _n_blocks(n_left, block), _n_blocks(n_right, block)
+def _layout(left: DataFrame, right: DataFrame, exclude: DataFrame | None, block: int,
+            n_left: int | None = None, n_right: int | None = None):
+    bu = _n_blocks(left.count() if n_left is None else n_left, block)
+    bm = _n_blocks(right.count() if n_right is None else n_right, block)
+    # Features with a missing element enter no dot product.
+    features = F.when(usable_features("features"), F.col("features")).alias("features")
     mb_all = F.explode(F.sequence(F.lit(0), F.lit(bm - 1)))
     ub_all = F.explode(F.sequence(F.lit(0), F.lit(bu - 1)))
     lrows = left.select(
         _block_of("user_id", bu).alias("ub"), mb_all.alias("mb"), F.lit(0).alias("kind"),
         F.col("user_id").alias("user_id"), F.lit(None).cast("long").alias("movie_id"),
-        F.col("bias").cast("double").alias("bias"), F.col("features").alias("features"),
+        F.col("bias").cast("double").alias("bias"), features,
     )
     if exclude is not None:
         ex = exclude.select(
@@ -187,15 +167,15 @@ def _layout(left: DataFrame, right: DataFrame, exclude: DataFrame | None, block:
         lrows = lrows.unionByName(ex)
     rrows = right.select(
         ub_all.alias("ub"), _block_of("movie_id", bm).alias("mb"),
-        F.col("movie_id").alias("movie_id"), F.col("bias").cast("double").alias("bias"),
-        F.col("features").alias("features"),
+        F.col("movie_id").alias("movie_id"), F.col("bias").cast("double").alias("bias"), features,
     )
     return lrows, rrows
 
 
 def blocked_top_n(left: DataFrame, right: DataFrame, exclude: DataFrame | None, n: int, *,
                   mode: str = "biased", mu: float = 0.0, lo: float = 1.0, hi: float = 5.0,
-                  block: int = DEFAULT_BLOCK) -> DataFrame:
+                  block: int = DEFAULT_BLOCK, n_left: int | None = None,
+                  n_right: int | None = None) -> DataFrame:
     """Top ``n`` right rows per left row by score, ties to the smaller right id.
 
     ``left``:  ``(user_id, bias, features)`` - the rows to serve
@@ -203,9 +183,10 @@ def blocked_top_n(left: DataFrame, right: DataFrame, exclude: DataFrame | None,
     ``exclude``: ``(user_id, movie_id)`` pairs that must not be returned (already seen)
     ``mode``: 'biased' scores ``clip(mu + b_u + b_i + p . q)``; 'cosine' scores the cosine of
     the two feature vectors and never pairs an id with itself.
+    ``n_left``, ``n_right``: the sides' row counts, if the caller knows them
 
     Returns ``(user_id, rank INT, movie_id, score)``."""
-    lrows, rrows = _layout(left, right, exclude, block)
+    lrows, rrows = _layout(left, right, exclude, block, n_left, n_right)
     scored = lrows.groupBy("ub", "mb").cogroup(rrows.groupBy("ub", "mb")).applyInPandas(
         _scorer(mode, mu, lo, hi, n), _SCORE_SCHEMA
     )

@@ -17,6 +17,7 @@ from cinerank.functions.columns import (RATING_MAX, RATING_MIN, clip_rating, dot
                                         usable_features, utc_date_of)
 from cinerank.model.blocks import blocked_top_n, blocked_unseen_pairs
 from cinerank.model.factors import FactorModel
+from cinerank.session import cut_lineage
 
 DEFAULT_N = 10
 
@@ -109,14 +110,14 @@ def recommend_for(users: DataFrame, seen: DataFrame, catalog: DataFrame, model:
 
     ``users``: ids to serve; ``seen``: (user_id, movie_id) pairs never to recommend;
     ``catalog``: candidate movie ids. Users without factors are served from the biases."""
-    served = users.select("user_id").distinct()
+    served = cut_lineage(users.select("user_id").distinct())
     left = served.join(model.user_factors, "user_id", "left")
     right = catalog.select("movie_id").distinct().join(model.movie_factors, "movie_id", "left")
     excl = (seen.where(F.col("movie_id").isNotNull()).select("user_id", "movie_id").distinct()
             .join(served, "user_id", "left_semi"))
     kwargs = {} if block is None else {"block": block}
     top = blocked_top_n(left, right, excl, n, mode="biased", mu=float(model.global_mean),
-                        lo=RATING_MIN, hi=RATING_MAX, **kwargs)
+                        lo=RATING_MIN, hi=RATING_MAX, n_left=served.count(), n_right=catalog.count(), **kwargs)
     return top.withColumnRenamed("score", "predicted_rating")
 
 
