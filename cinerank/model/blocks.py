@@ -76,11 +76,12 @@ def _norms(M) -> np.ndarray:
     return np.sqrt(out)
 
 
-def _contenders(S: np.ndarray, n: int, margin: float) -> tuple[np.ndarray, np.ndarray]:
-    """Entries that can be among their row's ``n`` best if every score may be off by ``margin``."""
+def _contenders(S: np.ndarray, n: int, margin: float, upper: float) -> tuple[np.ndarray, np.ndarray]:
+    """Entries that can be among their row's ``n`` best if every score may be off by ``margin`` and scores
+    above ``upper`` are equal."""
     k = min(n, S.shape[1])
     kth = np.partition(S, S.shape[1] - k, axis=1)[:, S.shape[1] - k]
-    return np.nonzero((S >= (kth - 2 * margin)[:, None]) & (S > -np.inf))
+    return np.nonzero((S >= (np.minimum(kth, upper) - 2 * margin)[:, None]) & (S > -np.inf))
 
 
 def _first_of_rows(r: np.ndarray, c: np.ndarray, score: np.ndarray, n: int) -> np.ndarray:
@@ -107,19 +108,21 @@ def _scorer(mode: str, mu: float, lo: float, hi: float, n: int):
         S = _dot_by_length(P, lp, Q, lq)
         size = _norms(P).max(initial=0.0) * _norms(Q).max(initial=0.0)
         if mode == "biased":
+            lower, upper = lo, hi
             bu = mu + users["bias"].fillna(0.0).to_numpy(dtype=np.float64)
             bi = movies["bias"].fillna(0.0).to_numpy(dtype=np.float64)
             size += np.abs(bu).max() + np.abs(bi).max()
 
             def score(dot, r, c):
-                return np.clip(bu[r] + bi[c] + dot, lo, hi)
+                return bu[r] + bi[c] + dot
         else:
             np_, nq = _norms(P), _norms(Q)
-            size = 1.0
+            size, lower, upper = 1.0, -np.inf, np.inf
 
             def score(dot, r, c):
                 return dot / (np_[r] * nq[c])
         S = score(S, np.arange(len(P))[:, None], np.arange(len(Q))[None, :])
+        S = np.maximum(S, lower)
         S[np.isnan(S)] = -np.inf
         if mode == "cosine":
             S[np.equal.outer(uids, mids)] = -np.inf
@@ -130,8 +133,11 @@ def _scorer(mode: str, mu: float, lo: float, hi: float, n: int):
             ok = (r >= 0) & (c >= 0)
             S[r[ok], c[ok]] = -np.inf
         # Far above the rounding error of a sum of as many terms.
-        r, c = _contenders(S, n, 8 * (P.shape[1] + 4) * np.finfo(np.float64).eps * size)
-        exact = score(_exact_dots(P, lp, Q, lq, r, c), r, c)
+        margin = 8 * (P.shape[1] + 4) * np.finfo(np.float64).eps * size
+        r, c = _contenders(S, n, margin, upper)
+        exact = np.full(len(r), upper)
+        near = np.flatnonzero(S[r, c] <= upper + margin)  # all others are clipped, whatever their rounding
+        exact[near] = np.clip(score(_exact_dots(P, lp, Q, lq, r[near], c[near]), r[near], c[near]), lower, upper)
         best = _first_of_rows(r, c, exact, n)
         return pd.DataFrame({"user_id": uids[r[best]], "movie_id": mids[c[best]], "score": exact[best]})
 
