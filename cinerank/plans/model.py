@@ -16,7 +16,7 @@ from cinerank.model.factors import (FactorModel, complete_model_names, latest_re
                                     load_factor_model)
 from cinerank.model.store import ModelStore
 from cinerank.operators.feed import unique_events
-from cinerank.session import cut_lineage, new_run_dir, publish_table, state_dir
+from cinerank.session import current_version, cut_lineage, folder_key, new_run_dir, publish_table, state_dir
 from cinerank.sources.tables import REGISTRY_COLUMNS, TableFolder
 
 SERVING_MODEL = "SVD_Model_20261201_020000"
@@ -390,47 +390,54 @@ def fold_in_new_users(spark: SparkSession, folder: str, model_name: str = SERVIN
     return spark.read.parquet(f"{out}/user_factors").select("user_id", "bias", "features")
 
 
-def periodic_retrain(spark: SparkSession, folder: str, model_name: str = SERVING_MODEL,
-                     n: int = DEFAULT_N,
+def serving_model_name(spark: SparkSession, folder: str) -> str:
+    """The model that the last retraining for ``folder`` put into service, else the default one."""
+    path = current_version(spark, f"serving_model/{folder_key(folder)}")
+    return spark.read.parquet(path).first()["model_name"] if path else SERVING_MODEL
+
+
+def periodic_retrain(spark: SparkSession, folder: str, model_name: str | None = None, n: int = DEFAULT_N,
                      params: training.FitParams = FIT_PARAMS) -> DataFrame:
-    """Scheduled retraining: merge the feed into the snapshot, train a candidate on the merged
-    ratings, compare it with the serving model on the same holdout, publish it if it is at
-    least as good (and clears the damped-bias bar), then refresh every user's recommendations
-    with whichever model serves. Returns one summary row."""
+    """Scheduled retraining: merge the feed into the snapshot, train a candidate on all merged ratings but
+    the test set's, and compare it on the test set with the serving model (``model_name``, or the one that
+    the last run put into service). If it is at least as good and clears the damped-bias bar, it is saved in
+    the model store and serves from now on. Then every user's recommendations are published anew with
+    whichever model serves. Returns one summary row."""
     from cinerank.operators.feed import merge_rating_feed
 
     t = _t(spark, folder)
-    run = new_run_dir(spark, "periodic_retrain")
-    merged_path = f"{run}/merged_ratings"
-    merge_rating_feed(t.ratings, t.rating_feed).write.parquet(merged_path)
-    merged = spark.read.parquet(merged_path)
-    split = cut_lineage(training.holdout_split(merged.select("user_id", "movie_id", "rating")))
-    train = split.where(~F.col("is_test")).drop("is_test")
-    test = split.where(F.col("is_test")).drop("is_test")
+    previous = model_name or serving_model_name(spark, folder)
+    merged = spark.read.parquet(publish_table(merge_rating_feed(t.ratings, t.rating_feed), "merged_ratings"))
+    test = training.training_triples(t.ratings_test)
+    train = cut_lineage(merged.select("user_id", "movie_id", "rating").join(
+        test.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti"))
     candidate = training.fit_factor_model(train, params)
     _, cand_rmse, cand_mae = training.holdout_errors(candidate, test)
-    serving = _model(t, model_name)
+    serving = stored_model(spark, folder, previous)
     _, serve_rmse, _ = training.holdout_errors(serving, test)
-    mu = train.select(F.avg("rating")).first()[0]
-    mb, ub = training.damped_biases(train, mu)
-    bias_model = FactorModel("biases", mu, ub.select("user_id", "bias", F.lit(None).cast("array<float>").alias("features")),
-                             mb.select("movie_id", "bias", F.lit(None).cast("array<float>").alias("features")))
-    _, bias_rmse, _ = training.holdout_errors(bias_model, test)
+    no_features = F.lit(None).cast("array<float>").alias("features")
+    biases = FactorModel("biases", candidate.global_mean,
+                         candidate.user_factors.select("user_id", "bias", no_features),
+                         candidate.movie_factors.select("movie_id", "bias", no_features))
+    _, bias_rmse, _ = training.holdout_errors(biases, test)
     publish = cand_rmse <= serve_rmse and cand_rmse <= 1.01 * bias_rmse
-    store = ModelStore(spark, f"{run}/model_store", t.model_registry, t.user_factors, t.movie_factors)
-    served_name = model_name
+    served_name = previous
     if publish:
-        rec = store.save(candidate, model_dir=store.root, test_rmse=cand_rmse, test_mae=cand_mae)
-        served_name = rec["model_name"]
-    model = load_factor_model(store.registry(), store.user_factors(), store.movie_factors(), served_name)
+        store = model_store(spark, folder)
+        served_name = store.save(candidate, model_dir=store.root, test_rmse=cand_rmse,
+                                 test_mae=cand_mae)["model_name"]
+        publish_table(spark.createDataFrame([(served_name,)], "model_name STRING"),
+                      f"serving_model/{folder_key(folder)}")
+    model = stored_model(spark, folder, served_name)
     users = merged.select("user_id").distinct()
     recs = scoring.with_titles(scoring.recommend_for(users, merged, t.movies, model, n), t.movies)
-    recs.write.parquet(f"{run}/recommendations")
-    n_recs = spark.read.parquet(f"{run}/recommendations").count()
-    row = [(served_name, bool(publish), float(cand_rmse), float(cand_mae), float(serve_rmse),
-            float(bias_rmse), int(n_recs), f"{run}/recommendations")]
+    path = publish_table(recs, "recommendations")
+    n_recs = spark.read.parquet(path).count()
+    row = [(served_name, previous, bool(publish), float(cand_rmse), float(cand_mae), float(serve_rmse),
+            float(bias_rmse), int(n_recs), path)]
     schema = T.StructType([
-        T.StructField("serving_model", T.StringType()), T.StructField("published", T.BooleanType()),
+        T.StructField("serving_model", T.StringType()), T.StructField("previous_model", T.StringType()),
+        T.StructField("published", T.BooleanType()),
         T.StructField("candidate_rmse", T.DoubleType()), T.StructField("candidate_mae", T.DoubleType()),
         T.StructField("previous_rmse", T.DoubleType()), T.StructField("biases_rmse", T.DoubleType()),
         T.StructField("n_recommendations", T.LongType()), T.StructField("recommendations_path", T.StringType()),

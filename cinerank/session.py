@@ -70,12 +70,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/cinerank/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def folder_key(folder: str) -> str:
+    """A short name for a folder of tables, under which what belongs to it is kept."""
+    return hashlib.sha256(folder.encode()).hexdigest()[:16]
+
+
 def state_dir(spark: SparkSession, job: str, folder: str) -> str:
     """The lasting folder of ``job`` for the tables in ``folder``: each run finds what earlier runs left.
 
     It lies below ``spark.cinerank.stateDir`` if that is set, else below the checkpoint folder."""
     root = spark.conf.get("spark.cinerank.stateDir", "") or checkpoint_root(spark)
-    return f"{root.rstrip('/')}/cinerank/state/{job}/{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
+    return f"{root.rstrip('/')}/cinerank/state/{job}/{folder_key(folder)}"
 
 
 def cut_lineage(df):

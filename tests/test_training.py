@@ -97,13 +97,19 @@ def test_backtest_trains_on_earlier_months_only(spark, small):
     assert early.count() == 0
 
 
-def test_periodic_retrain_publishes_or_keeps_and_refreshes(spark, small):
+def test_periodic_retrain_publishes_and_goes_on_from_there(spark, small):
     from cinerank.operators.feed import merge_rating_feed
+    from cinerank.session import current_version
 
-    row = model_jobs.periodic_retrain(spark, small, params=training.FitParams(rank=2, max_iter=3, reg=0.5)).first()
-    assert row.serving_model and isinstance(row.published, bool)
-    if not row.published:
-        assert row.serving_model == model_jobs.SERVING_MODEL
+    params = training.FitParams(rank=2, max_iter=3, reg=0.5)
+    row = model_jobs.periodic_retrain(spark, small, params=params).first()
+    assert row.previous_model == model_jobs.SERVING_MODEL
+    assert row.published == (row.serving_model != row.previous_model)
+    assert current_version(spark, "recommendations") == row.recommendations_path
+    again = model_jobs.periodic_retrain(spark, small, params=params).first()
+    assert again.previous_model == row.serving_model
+    if row.published:
+        assert abs(again.previous_rmse - row.candidate_rmse) < 1e-6
     recs = spark.read.parquet(row.recommendations_path)
     assert recs.count() == row.n_recommendations > 0
     t = TableFolder(spark, small)
