@@ -209,11 +209,17 @@ def _counts_by_name(df: DataFrame, alias: str) -> DataFrame:
 
 def load_model(spark: SparkSession, folder: str, model_name: str = SERVING_MODEL) -> DataFrame:
     """The stored record of ``model_name`` with its factor counts, only if the model is
-    complete (registry record and both factor tables); otherwise no row."""
+    complete (registry record and both factor tables); otherwise no row. Models that the folder's tables
+    don't name are looked up in the model store."""
     t = _t(spark, folder)
-    rec = latest_records(t.model_registry.where(F.col("model_name") == model_name))
-    nu = _counts_by_name(t.user_factors.where(F.col("model_name") == model_name), "n_user_factors")
-    nm = _counts_by_name(t.movie_factors.where(F.col("model_name") == model_name), "n_movie_factors")
+    named = F.col("model_name") == model_name
+    registry, user_factors, movie_factors = t.model_registry, t.user_factors, t.movie_factors
+    if registry.where(named).isEmpty():
+        store = model_store(spark, folder)
+        registry, user_factors, movie_factors = store.registry(), store.user_factors(), store.movie_factors()
+    rec = latest_records(registry.where(named))
+    nu = _counts_by_name(user_factors.where(named), "n_user_factors")
+    nm = _counts_by_name(movie_factors.where(named), "n_movie_factors")
     return rec.join(nu, "model_name").join(nm, "model_name").select(
         *REGISTRY_COLUMNS, "n_user_factors", "n_movie_factors")
 
@@ -259,8 +265,8 @@ def model_store_integrity(spark: SparkSession, folder: str) -> DataFrame:
 
 def save_model(spark: SparkSession, folder: str, source_model: str = SERVING_MODEL,
                target_name: str = "", target_dir: str = "./models") -> DataFrame:
-    """Copy a stored model into a model store under a new (generated) name; returns the
-    metadata record written, with the number of factor rows copied."""
+    """Copy a stored model into the model store under a new (generated) name, by which other jobs
+    find it; returns the metadata record written, with the number of factor rows copied."""
     t = _t(spark, folder)
     rec = latest_records(t.model_registry.where(F.col("model_name") == source_model)).first()
     if rec is None:
@@ -268,7 +274,7 @@ def save_model(spark: SparkSession, folder: str, source_model: str = SERVING_MOD
     uf = t.user_factors.where(F.col("model_name") == source_model).select("user_id", "bias", "features")
     mf = t.movie_factors.where(F.col("model_name") == source_model).select("movie_id", "bias", "features")
     model = FactorModel(source_model, float(rec["global_mean"]), uf, mf, rec["rank"])
-    store = ModelStore(spark, new_run_dir(spark, "model_store"))
+    store = model_store(spark, folder)
     written = store.save(model, name=target_name or None, model_dir=target_dir,
                          model_version=rec["model_version"], test_rmse=rec["test_rmse"],
                          test_mae=rec["test_mae"], rank=rec["rank"])

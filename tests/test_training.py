@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import duckdb
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cinerank.model import training
@@ -124,3 +125,6 @@ def test_save_model_copies_factors_under_a_generated_name(spark, small):
     src = t.user_factors.where(F.col("model_name") == model_jobs.SERVING_MODEL).count()
     assert rec.model_name.startswith("SVD_Model_") and rec.model_name != model_jobs.SERVING_MODEL
     assert rec.n_user_factors == src and rec.model_dir == "./models" and rec.rank == 8
+    assert model_jobs.load_model(spark, small, rec.model_name).collect() == [rec]
+    assert (model_jobs.evaluate_model(spark, small, rec.model_name).first().rmse
+            == pytest.approx(model_jobs.evaluate_model(spark, small).first().rmse))
