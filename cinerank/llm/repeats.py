@@ -4,6 +4,9 @@ Suffixes are kept only at positions that their content selects, so that every co
 kept at the same words: of all runs of 30 words that begin in 21 successive places, the one with the
 least hash. Every passage of 50 words holds one. Suffixes whose first run occurs once are dropped, the
 others are sorted over the cluster, and each is compared with its neighbours and extended both ways.
+
+Neighbours share the most words after the run, but another suffix may share more before it. So what
+could still be repeated, given the words shared after the run, is counted by hash.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.llm.tables import stored
-from cinerank.llm.words import Words, mixed, split_words, text_slices
+from cinerank.llm.words import Words, mixed, run_hash, split_words, text_slices
 
 PASSAGE_WORDS = 50
 RUN_WORDS = 30
@@ -59,6 +62,21 @@ def _sides(rows: pa.Table, name: str) -> np.ndarray:
     return np.frombuffer(b"".join(rows.column(name).to_pylist()), ">u2").reshape(-1, CONTEXT_WORDS)
 
 
+def _passages_around(rows: pa.Table, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Passages of PASSAGE_WORDS that hold a row's run: the row, the words before the run, and a hash of
+    the passage. ``chosen`` says which, with a column for each number of words after the run."""
+    run = rows.column("run").to_numpy().view(np.uint64)
+    after, before = (_sides(rows, name).astype(np.uint64) for name in ("after", "before"))
+    found = []
+    for right in range(CONTEXT_WORDS + 1):
+        left = CONTEXT_WORDS - right
+        at = np.flatnonzero(chosen[:, right])
+        at = at[(after[at, :right] != 0).all(1) & (before[at, :left] != 0).all(1)]
+        split = np.full(len(at), right, np.uint64)
+        found.append((at, np.full(len(at), left), run_hash([run[at], split, *after[at, :right].T, *before[at, :left].T])))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that hold a passage of at least 50 words which also occurs elsewhere, in another
     document or again in the same: ``doc_id``, ``passages`` (start and end in words, end exclusive, in
@@ -119,26 +137,50 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         later = heads.filter(pa.compute.greater(heads.column("part"), part)).slice(0, 1).drop_columns(["part"])
-        last = None
-
-        def passages(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-            run, place = rows.column("run").to_numpy(), rows.column("place").to_numpy()
-            right, left = (_equal_words(s[1:], s[:-1]) for s in (_sides(rows, "after"), _sides(rows, "before")))
-            same = np.flatnonzero((run[1:] == run[:-1]) & (right + left >= CONTEXT_WORDS))
+        carried = None
+
+        def matches(rows: pa.Table, first: bool, last: bool) -> Iterator[pa.RecordBatch]:
+            """What neighbours share, and the passages to count of all rows between the outer two. Those of
+            an outer row are added, all of them, where it has no neighbour beyond to compare with."""
+            run, place, ids = (rows.column(c).combine_chunks() for c in ("run", "place", "doc_id"))
+            run, place = run.to_numpy(), place.to_numpy()
+            equal = run[1:] == run[:-1]
+            right, left = (_equal_words(s[1:], s[:-1]) * equal for s in (_sides(rows, "after"), _sides(rows, "before")))
+            same = np.flatnonzero(equal & (right + left >= CONTEXT_WORDS))
             both = np.concatenate([same, same + 1])
-            right, left = np.tile(right[same], 2), np.tile(left[same], 2)
-            ids = rows.column("doc_id").combine_chunks().take(pa.array(both))
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(place[both] - left), pa.array(place[both] + RUN_WORDS + right)], ["doc_id", "start", "end"])
+                [ids.take(pa.array(both)), pa.array(place[both] - np.tile(left[same], 2)),
+                 pa.array(place[both] + RUN_WORDS + np.tile(right[same], 2)), pa.nulls(len(both), pa.int64())],
+                ["doc_id", "start", "end", "passage"])
+            splits = np.arange(CONTEXT_WORDS + 1)
+            shared = equal[:, None] & (splits <= right[:, None]) & (CONTEXT_WORDS - splits <= left[:, None])
+            chosen = np.zeros((len(rows), len(splits)), bool)
+            # Of neighbours that share a passage, the first one counts for all.
+            chosen[1:-1] = (splits <= np.maximum(right[:-1], right[1:])[:, None]) & ~shared[:-1]
+            chosen[0] |= first
+            chosen[-1] |= last
+            at, before, passage = _passages_around(rows, chosen)
+            start = place[at] - before
+            yield pa.RecordBatch.from_arrays(
+                [ids.take(pa.array(at)), pa.array(start), pa.array(start + PASSAGE_WORDS), pa.array(passage.view(np.int64))],
+                ["doc_id", "start", "end", "passage"])
 
         for batch in batches:
             if len(batch):
                 rows = pa.Table.from_batches([batch])
-                yield from passages(rows if last is None else pa.concat_tables([last, rows.cast(last.schema)]))
-                last = rows.slice(len(rows) - 1)
-        if last is not None and len(later):
-            yield from passages(pa.concat_tables([last, later.cast(last.schema)]))
-
+                rows = rows if carried is None else pa.concat_tables([carried, rows.cast(carried.schema)])
+                yield from matches(rows, carried is None, False)
+                carried = rows.slice(max(0, len(rows) - 2))
+        if carried is not None and len(later):
+            yield from matches(pa.concat_tables([carried, later.cast(carried.schema)]), False, False)
+        elif carried is not None and len(carried) == 2:
+            yield from matches(carried, False, True)
+
+    compared = stored(array.mapInArrow(compare, f"doc_id {id_type}, start long, end long, passage long"), "matches")
+    counted = compared.where("passage IS NOT NULL")
+    again = counted.groupBy("passage").count().where("count > 1").select(F.struct("passage").alias("at"))
+    found = (compared.where("passage IS NULL").drop("passage")
+             .unionByName(counted.withColumn("at", F.struct("passage")).join(again, "at", "left_semi").drop("at", "passage")))
     merged = F.aggregate(
         F.array_sort(F.collect_set(F.struct("start", "end"))), F.expr("array_repeat(struct(0L AS start, 0L AS end), 0)"),
         lambda done, p: F.when((F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["end"] >= p["start"]), F.concat(
@@ -146,5 +188,5 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             F.array(F.struct(F.try_element_at(done, F.lit(-1))["start"].alias("start"),
                              F.greatest(F.try_element_at(done, F.lit(-1))["end"], p["end"]).alias("end")))))
         .otherwise(F.concat(done, F.array(p))))
-    return (array.mapInArrow(compare, f"doc_id {id_type}, start long, end long").groupBy("doc_id").agg(merged.alias("passages"))
+    return (found.groupBy("doc_id").agg(merged.alias("passages"))
             .withColumn("repeated_words", F.aggregate("passages", F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["start"])))

@@ -101,21 +101,37 @@ def test_components_of_a_long_path_and_a_hub(spark):
     assert found == {**{i: 0 for i in range(1, 41)}, **{i: 100 for i in range(101, 200)}, 300: 299}
 
 
-def test_repeated_passages(docs, rows, none):
-    runs, texts = Counter(), {i: words_of(t) for i, t, *_ in rows}
+def repeated_words(texts):
+    """How many words of each text lie in passages of 50 words that occur more than once."""
+    runs, texts = Counter(), {i: words_of(t) for i, t in texts.items()}
     for w in texts.values():
         runs.update(tuple(w[k:k + 50]) for k in range(len(w) - 49))
-    expected = {}
-    for i, w in texts.items():
-        covered = {p for k in range(len(w) - 49) if runs[tuple(w[k:k + 50])] > 1 for p in range(k, k + 50)}
-        if covered:
-            expected[i] = len(covered)
+    covered = {i: {p for k in range(len(w) - 49) if runs[tuple(w[k:k + 50])] > 1 for p in range(k, k + 50)}
+               for i, w in texts.items()}
+    return {i: len(places) for i, places in covered.items() if places}
+
+
+def test_repeated_passages(docs, rows, none):
     found = repeats.repeated_passages(docs).collect()
-    assert {r.doc_id: r.repeated_words for r in found} == expected
+    assert {r.doc_id: r.repeated_words for r in found} == repeated_words({i: t for i, t, *_ in rows})
     assert all(r.passages[0].start == 40 and r.passages[0].end == 100 for r in found if 82 <= r.doc_id < 87)
     assert repeats.repeated_passages(none).count() == 0
 
 
+@pytest.mark.parametrize("parts", [1, 7])
+def test_repeated_passages_with_many_partners(spark, parts):
+    """Texts around one core share some words before it with some texts, and after it with others."""
+    rng = random.Random(6)
+    core, before, after = ([f"{side}{k}" for k in range(40)] for side in "cba")
+    texts = {}
+    for i in range(120):
+        left, right = rng.randint(0, 24), rng.randint(0, 24)
+        own = [f"x{i}y{k}" for k in range(60)]
+        texts[i] = " ".join(own[:30] + before[40 - left:] + core[:34] + after[:right] + own[30:])
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(parts)
+    assert {r.doc_id: r.repeated_words for r in repeats.repeated_passages(table).collect()} == repeated_words(texts)
+
+
 def test_benchmark_items_are_found_despite_edits(spark, docs, rows, none):
     item = rows[84][1].split()[42:92]
     changed = [w + "x" if k in (7, 30) else w for k, w in enumerate(item)]
