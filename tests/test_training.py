@@ -50,6 +50,22 @@ def test_fit_model_clears_the_bias_bar(spark, small):
     assert preds.where((F.col("predicted_rating") < 1) | (F.col("predicted_rating") > 5)).count() == 0
 
 
+def test_factors_learn_tastes_that_biases_cannot_hold(spark):
+    """Made-up ratings by users who like one of two kinds of movies and dislike the other."""
+    rng = np.random.default_rng(8)
+    taste, kind = rng.choice([-1, 1], 400), rng.choice([-1, 1], 150)
+    users, movies = np.nonzero(rng.random((400, 150)) < 0.25)
+    ratings = np.clip(np.rint(3 + taste[users] * kind[movies] + rng.normal(0, 0.5, len(users))), 1, 5).astype(int)
+    rows = spark.createDataFrame(list(zip(users.tolist(), movies.tolist(), ratings.tolist())),
+                                 "user_id long, movie_id long, rating int")
+    split = training.holdout_split(rows)
+    train, test = split.where("NOT is_test").drop("is_test"), split.where("is_test").drop("is_test")
+    model = training.fit_factor_model(train, training.FitParams(rank=4, max_iter=8))
+    without = FactorModel("x", model.global_mean, model.user_factors.withColumn("features", F.lit(None).cast("array<float>")),
+                          model.movie_factors, 4)
+    assert training.holdout_errors(model, test)[1] < 0.8 * training.holdout_errors(without, test)[1]
+
+
 def test_fold_in_beats_movie_biases_alone(spark, small):
     folded = model_jobs.fold_in_new_users(spark, small)
     t = TableFolder(spark, small)
