@@ -7,6 +7,7 @@ host, smoothed by its domain, that by the address suffix, and that by the whole
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -51,29 +52,42 @@ class TrigramModel:
         return np.stack([np.bincount(text, w[trigrams], len(starts) - 1) / 3 for w in self.weights], 1)
 
 
+def _language_code(label: Column) -> Column:
+    """The first part of a language code in lower case (``en-GB`` is ``en``); NULL if it names no language."""
+    code = F.regexp_extract(F.lower(label), "^[a-z]+", 0)
+    return F.when(~code.isin("", UNKNOWN), code)
+
+
+def _constant(value: dict, kind: str) -> Column:
+    """A map as one literal, however many entries it has."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def train_trigram_model(
-    docs: DataFrame, sample_rows: int = 20_000, min_share: float = 0.002,
+    docs: DataFrame, rows_per_language: int = 5_000,
     doc_id: str = "doc_id", text: str = "text", language: str = "lang",
 ) -> TrigramModel:
-    """Learn trigram frequencies from about ``sample_rows`` labelled rows, chosen by a hash of their id.
-    Languages that label less than ``min_share`` of the sample are left out."""
-    labelled = docs.where(F.col(language).isNotNull() & F.col(text).isNotNull())
-    n = labelled.count()
-    sample = labelled.where(F.pmod(F.xxhash64(doc_id, F.lit(3)), F.lit(1_000_000)) < math.ceil(1e6 * sample_rows / max(n, 1)))
-    rows = {r.label: r.rows for r in sample.groupBy(F.col(language).alias("label")).agg(F.count(F.lit(1)).alias("rows")).collect()}
-    languages = sorted(k for k, v in rows.items() if v >= min_share * sum(rows.values()))
+    """Learn trigram frequencies of every language that labels a text, however rare, from all its rows or
+    about ``rows_per_language`` of them, chosen by hash."""
+    labelled = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), _language_code(F.col(language)).alias("label"))
+                .where("label IS NOT NULL AND text IS NOT NULL"))
+    rows = {r.label: r.rows for r in labelled.groupBy("label").agg(F.count(F.lit(1)).alias("rows")).collect()}
+    languages = sorted(rows)
+    place = {label: k for k, label in enumerate(languages)}
+    limits = _constant({label: math.ceil(1e6 * rows_per_language / n) for label, n in rows.items()}, "map<string, long>")
+    sample = labelled.where(F.pmod(F.xxhash64("doc_id", "text", F.lit(3)), F.lit(1_000_000)) < limits[F.col("label")])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(languages), _BUCKETS), np.int64)
         for part, data, starts in text_slices(batches, "text"):
             trigrams, at = _trigrams(data, starts)
-            label = np.array([languages.index(x) for x in part.column("label").to_pylist()], np.int64)
+            label = np.array([place[x] for x in part.column("label").to_pylist()], np.int64)
             counts += np.bincount(label[at] * _BUCKETS + trigrams, minlength=counts.size).reshape(counts.shape)
         at = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts.ravel()[at])], ["cell", "n"])
 
-    cells = (sample.where(F.col(language).isin(languages)).select(F.col(text).alias("text"), F.col(language).alias("label"))
-             .mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
+    cells = (sample.select("text", "label").mapInArrow(count, "cell long, n long")
+             .groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
     counts = np.full(len(languages) * _BUCKETS, 0.1)
     counts[cells.cell.to_numpy(np.int64)] += cells.n.to_numpy(np.float64)
     counts = counts.reshape(-1, _BUCKETS)
@@ -89,9 +103,9 @@ def identify_languages(
     ``probability``.
 
     ``declared`` is a language code as the markup or the supplier states it; only its first part
-    counts (``en-GB`` is ``en``), and codes that the model doesn't know count as none. ``host`` is the
-    site; it may be NULL. Text that is less likely in every language than letters at random is
-    ``und``. NULL and empty texts are judged by the other evidence alone, and are ``und`` without a
+    counts (``en-GB`` is ``en``). ``host`` is the site; it may be NULL. Text that is less likely in every
+    language than letters at random is ``und``, unless it declares a language that the model hasn't
+    learned: nothing speaks against that one, so it stands. NULL and empty texts are judged by the other evidence alone, and are ``und`` without a
     declared language. Repeated rows are judged alike, and no row is dropped. ``smoothing`` is the
     number of texts that count as much for a host as what is known of its domain, and so on upwards.
     """
@@ -99,7 +113,7 @@ def identify_languages(
     host = F.lit(None).cast("string") if host is None else host
     languages = model.languages
     rows = texts.select(F.struct(*ids).alias("ids"), F.col(text).alias("text"),
-                        F.regexp_extract(F.lower(declared), "^[a-z]+", 0).alias("declared"),
+                        _language_code(declared).alias("declared"),
                         F.coalesce(host, F.lit("")).alias("host"))
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
@@ -113,28 +127,31 @@ def identify_languages(
     schema = f"ids {rows.schema['ids'].dataType.simpleString()}, declared string, host string, evidence array<double>"
     weighed = stored(rows.mapInArrow(weigh, schema), "language-evidence")
     known = F.array(*map(F.lit, languages[:-1]))
-    told = (weighed.withColumn("declared", F.when(F.array_contains(known, F.col("declared")), F.col("declared")))
+    told = (weighed.withColumn("learned", F.when(F.array_contains(known, F.col("declared")), F.col("declared")))
             # What the text alone says, for the statistics below; empty texts say nothing.
             .withColumn("guess", F.when(F.exists("evidence", lambda e: e != 0),
                                         F.array_position("evidence", F.array_max("evidence")).cast("int"))))
     # How often texts in each language declare each language: a table of known languages squared.
-    pairs = {(r.declared, r.guess): r["count"] for r in told.where("guess IS NOT NULL").groupBy("declared", "guess").count().collect()}
-    trust = {}
-    for d in languages[:-1]:
-        given = [pairs.get((d, g), 0) + (1.0 if languages[g - 1] == d else 0.1) for g in range(1, len(languages) + 1)]
-        of = [sum(n for (x, y), n in pairs.items() if y == g) + 2.0 for g in range(1, len(languages) + 1)]
-        trust[d] = [math.log(a / b) for a, b in zip(given, of)]
-    spoken = F.create_map(*[x for d, v in trust.items() for x in (F.lit(d), F.array(*map(F.lit, v)))])
+    pairs = {(r.learned, r.guess): r["count"] for r in told.where("guess IS NOT NULL").groupBy("learned", "guess").count().collect()}
+    of = [2.0] * len(languages)
+    for (_, g), n in pairs.items():
+        of[g - 1] += n
+    trust = {d: [math.log((pairs.get((d, g), 0) + (1.0 if languages[g - 1] == d else 0.1)) / of[g - 1])
+                 for g in range(1, len(languages) + 1)] for d in languages[:-1]}
+    spoken = _constant(trust, "map<string, array<double>>")
     silent = F.array(*[F.lit(0.0)] * len(languages))
     priors = _host_priors(told, len(languages), smoothing)
     scored = (told.withColumn("site", respread(F.col("host"))).join(priors, "site", "left")
-              .withColumn("said", F.coalesce(spoken[F.col("declared")] if trust else silent, silent))
-              .withColumn("scores", F.transform("evidence", lambda e, i: e + F.col("said")[i] + F.log(F.col("prior")[i])))
+              .withColumn("said", F.coalesce(spoken[F.col("learned")], silent))
+              .withColumn("scores", F.zip_with(F.zip_with("evidence", "said", lambda e, said: e + said), "prior", lambda e, p: e + F.log(p)))
               .withColumn("best", F.array_max("scores")))
-    mute = F.col("guess").isNull() & F.col("declared").isNull()
+    likeliest = F.array(*map(F.lit, languages))[F.array_position("scores", F.col("best")).cast("int") - 1]
+    # No language that the model knows: neither the text nor a declaration names one.
+    unknown = (F.col("guess").isNull() & F.col("learned").isNull()) | (likeliest == UNKNOWN)
+    unlearned = F.when(F.col("learned").isNull(), F.col("declared"))
     return scored.select(
         "ids.*", F.col("declared").alias("declared_language"),
-        F.when(mute, UNKNOWN).otherwise(F.array(*map(F.lit, languages))[F.array_position("scores", F.col("best")).cast("int") - 1]).alias("language"),
+        F.when(unknown, F.coalesce(unlearned, F.lit(UNKNOWN))).otherwise(likeliest).alias("language"),
         (1 / F.aggregate("scores", F.lit(0.0), lambda total, s: total + F.exp(s - F.col("best")))).alias("probability"))
 
 
@@ -151,7 +168,7 @@ def _host_priors(told: DataFrame, n: int, smoothing: float) -> DataFrame:
 
     def smoothed(own: str, above: Column) -> Column:
         total = F.aggregate(own, F.lit(0.0), lambda a, b: a + b)
-        return F.transform(own, lambda c, i: (c + smoothing * above[i]) / (total + smoothing))
+        return F.zip_with(own, above, lambda c, a: (c + smoothing * a) / (total + smoothing))
 
     corpus = level([], "own").select("own").first()
     whole = [(c or 0.0) + 1.0 for c in (corpus.own if corpus else [0.0] * n)]

@@ -270,3 +270,19 @@ def test_languages(spark, none):
     assert [found[i] for i in range(1000, 1004)] == ["und", "bb", "und", "bb"]
     assert language_id.identify_languages(none, model, ["doc_id"]).count() == 0
     assert language_id.keep_known_languages(none.drop("node", "words", "run")).count() == 0
+
+
+def test_rare_languages_are_languages(spark):
+    """Invented languages: one in a thousand texts is in a rare one, and one language labels no text."""
+    rng = random.Random(5)
+    text = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(30))
+    rows = [(i, text("abcde"), "aa", "s") for i in range(3000)] + [(i, text("жзийк"), "cc-X", "s") for i in range(3000, 3003)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").repartition(3)
+    model = language_id.train_trigram_model(docs)
+    assert model.languages == ["aa", "cc", "und"]
+    assert language_id.keep_known_languages(docs).count() == len(rows)
+    odd = [(1, text("жзийк"), None), (2, text("qkjhmlp"), "dd"), (3, text("qkjhmlp"), None), (4, text("qkjhmlp"), "aa"),
+           (5, text("abcde"), "dd"), (6, None, "dd"), (7, "", None)]
+    table = spark.createDataFrame(odd, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.language for r in language_id.identify_languages(table, model, ["doc_id"], "text", table.lang).collect()}
+    assert found == {1: "cc", 2: "dd", 3: "und", 4: "und", 5: "aa", 6: "dd", 7: "und"}
