@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from cinerank.llm.tables import stored
-from cinerank.llm.words import run_hash, split_words, text_slices, word_runs
+from cinerank.llm.words import Words, run_hash, split_words, text_slices, without_edge_marks, word_runs
 
 PIECE_WORDS = 5  # the least length of a piece, so that chance hits are rare
 ITEMS_PER_SCAN = 50_000
@@ -29,6 +29,11 @@ def error_budget(words: int, error_rate: float) -> int:
     return max(0, min(int(words * error_rate), words // PIECE_WORDS - 1))
 
 
+def _bare_words(data: np.ndarray, starts: np.ndarray) -> Words:
+    """Words without the quotation marks, brackets and other punctuation around them."""
+    return split_words(without_edge_marks(data, starts), starts)
+
+
 def best_distance(item: list[int], text: list[int]) -> int:
     """The least number of words to change, drop or add to turn ``item`` into some part of ``text``."""
     m = len(item)
@@ -55,7 +60,7 @@ class ItemIndex:
     def __init__(self, items: list[tuple[object, str]], error_rate: float):
         texts = [(text or "").encode() for _, text in items]
         starts = np.cumsum([0, *map(len, texts)])
-        words = split_words(np.frombuffer(b"".join(texts), np.uint8), starts)
+        words = _bare_words(np.frombuffer(b"".join(texts), np.uint8), starts)
         self.ids = [i for i, _ in items]
         self.words = [words.hash[a:b].tolist() for a, b in zip(words.first, words.first[1:])]
         self.budgets = [error_budget(len(w), error_rate) for w in self.words]
@@ -73,7 +78,7 @@ class ItemIndex:
 
     def search(self, data: np.ndarray, starts: np.ndarray) -> dict[tuple[int, int], int]:
         """The distance of each (text, item) within the item's budget."""
-        words, found = split_words(data, starts), {}
+        words, found = _bare_words(data, starts), {}
         tried = set()
         for length, (keys, pieces) in self.pieces.items():
             runs, at = word_runs(words, length)
@@ -108,7 +113,8 @@ def find_benchmark_items(
 ) -> DataFrame:
     """All (``doc_id``, ``item_id``) where the document holds the item, and ``distance``, the words
     that differ there. Up to ``error_rate`` of an item's words may differ, but never so many that a
-    piece gets shorter than PIECE_WORDS. Words are compared without regard to the case of A-Z.
+    piece gets shorter than PIECE_WORDS. Words are compared without regard to the case of A-Z and to
+    punctuation before and after them.
 
     NULL and empty texts hold nothing, and items without words are nowhere found. Rows that repeat a
     document, and items that repeat, are found each. Other columns are not read. The benchmark goes

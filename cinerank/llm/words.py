@@ -6,6 +6,8 @@ A-Z count as a-z. Words and runs of words are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
+import string
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -22,6 +24,9 @@ _BYTE[65:91] = _BYTE[97:123]
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 _BYTE[_SPACE] = 0
+# Punctuation among the characters of up to three bytes, by code point.
+_MARK = np.array([unicodedata.category(chr(c))[0] == "P" for c in range(1 << 16)])
+_MARK[[ord(c) for c in string.punctuation]] = True
 _BASE = 0x9E3779B97F4A7C15
 _PLACE = _rng.integers(1, 2**63, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -78,6 +83,38 @@ def split_words(data: np.ndarray, starts: np.ndarray) -> Words:
     return Words(np.repeat(np.arange(len(starts) - 1), np.diff(first)), hashes, first, at)
 
 
+def _punctuation(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 texts belong to punctuation marks."""
+    marks = _MARK[data] & (data < 128)
+    for size, low, high in ((2, 0xC2, 0xE0), (3, 0xE0, 0xF0)):
+        lead = np.flatnonzero((data >= low) & (data < high))
+        lead = lead[lead <= len(data) - size]
+        code = data[lead].astype(np.int64) & (0xFF >> size + 1)
+        for k in range(1, size):
+            code = code << 6 | data[lead + k] & 0x3F
+        lead = lead[_MARK[code]]
+        for k in range(size):
+            marks[lead + k] = True
+    return marks
+
+
+def without_edge_marks(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The texts' bytes with spaces for the punctuation before and after each word. Punctuation within a
+    word stays, and so do words of nothing else, such as operators."""
+    marks = _punctuation(data)
+    border = np.zeros(len(data) + 1, bool)
+    border[starts] = True
+    begin = np.flatnonzero(marks & (border[:-1] | ~np.append(False, marks[:-1])))
+    end = np.flatnonzero(marks & (border[1:] | ~np.append(marks[1:], False))) + 1
+    gap = np.append(_SPACE[data], True)
+    opens, closes = border[begin] | gap[begin - 1], border[end] | gap[end]
+    edge = opens != closes
+    change = np.zeros(len(data) + 1, np.int8)
+    change[begin[edge]] += 1
+    change[end[edge]] -= 1
+    return np.where(np.cumsum(change[:-1], dtype=np.int8) > 0, np.uint8(32), data)
+
+
 def word_runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``length`` words within a text, and the place of each run's first word."""
     n = len(words.hash) - length + 1

@@ -7,13 +7,16 @@ import hashlib
 import math
 import random
 import re
+import string
+import unicodedata
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from cinerank.llm import (decontaminate, exact_dedup, language_id, language_model, line_dedup, mixing, near_dedup,
-                          repeats, secrets, url_filter)
+                          repeats, secrets, url_filter, words)
 from cinerank.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node long, words string, run string"
@@ -286,3 +289,27 @@ def test_rare_languages_are_languages(spark):
     table = spark.createDataFrame(odd, "doc_id long, text string, lang string")
     found = {r.doc_id: r.language for r in language_id.identify_languages(table, model, ["doc_id"], "text", table.lang).collect()}
     assert found == {1: "cc", 2: "dd", 3: "und", 4: "und", 5: "aa", 6: "dd", 7: "und"}
+
+
+def test_benchmark_items_are_found_in_quotation_marks(spark):
+    """Invented items so short that no word, or only one, may differ."""
+    items = [("short", "how many legs has a spider?"), ("medium", "(name) the town where the river that's in the song meets the sea")]
+    around = ['{}', '"{}"', "so: «{}», he said", "“{}”", "*[{}]*", "「{}」.", "x ({}) y"]
+    texts = [(f"{item} {k}", a.format(text)) for item, text in items for k, a in enumerate(around)]
+    texts += [("other", "how many legs has - a spider"), ("mark", "“"), ("marks", "?! ..."), ("none", None)]
+    docs = spark.createDataFrame(texts, "doc_id string, text string").repartition(2)
+    found = decontaminate.find_benchmark_items(docs, spark.createDataFrame(items, "item_id string, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.distance) for r in found} == {(f"{item} {k}", item, 0) for item, _ in items for k in range(len(around))}
+
+
+def test_punctuation_around_words():
+    """Against Python's own reading of the characters, on invented texts."""
+    rng = random.Random(8)
+    punctuation = lambda c: c in string.punctuation or unicodedata.category(c)[0] == "P"
+    texts = ["".join(rng.choice("ab é«”」-. \n漢😀") for _ in range(rng.randint(0, 12))) for _ in range(3000)]
+    data = "".join(texts).encode()
+    starts = np.cumsum([0, *(len(t.encode()) for t in texts)])
+    bare = words.without_edge_marks(np.frombuffer(data, np.uint8), starts).tobytes()
+    for text, a, b in zip(texts, starts, starts[1:]):
+        expected = [w.strip("".join(filter(punctuation, w))) or w for w in words_of(text)]
+        assert words_of(bare[a:b].decode()) == expected
