@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from cinerank.llm.tables import stored
+from cinerank.llm.tables import row_key, stored
 from cinerank.llm.words import Words, run_hash, split_words, text_slices, without_edge_marks, word_runs
 
 PIECE_WORDS = 5  # the least length of a piece, so that chance hits are rare
@@ -145,8 +145,10 @@ def find_benchmark_items(
     return reduce(DataFrame.unionByName, scans) if scans else spark.createDataFrame([], schema)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, with all their columns."""
-    found = stored(find_benchmark_items(docs, benchmark, doc_id=doc_id, **options)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item, with all their columns. Rows that share an id, or
+    have none, are judged each by its own text."""
+    key = row_key(text, doc_id)
+    found = stored(find_benchmark_items(docs.withColumn("__row", key), benchmark, doc_id="__row", text=text, **options)
                    .select(F.col("doc_id").alias("__found")).distinct(), "contaminated")
-    return docs.join(found, F.col(doc_id).eqNullSafe(F.col("__found")), "left_anti")
+    return docs.join(found, key == F.col("__found"), "left_anti")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.llm.tables import respread, stored
+from cinerank.llm.tables import respread, row_key, stored
 from cinerank.llm.words import text_slices
 
 UNKNOWN = "und"
@@ -184,8 +184,10 @@ def keep_known_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
                          language: str = "lang", source: str = "source") -> DataFrame:
     """The rows of ``docs`` whose text is in some language, with all their columns; ``und`` goes.
 
-    The model learns from the labels in ``language``, which also count as declared."""
+    The model learns from the labels in ``language``, which also count as declared. Rows that share an
+    id, or have none, are judged each by its own text."""
     model = train_trigram_model(docs, doc_id=doc_id, text=text, language=language)
-    found = identify_languages(docs, model, [doc_id], text, F.col(language), F.col(source))
-    gone = stored(found.where(F.col("language") == UNKNOWN).select(F.col(doc_id).alias("__gone")).distinct(), "no-language")
-    return docs.join(gone, F.col(doc_id).eqNullSafe(F.col("__gone")), "left_anti")
+    key = row_key(text, doc_id, language, source)
+    found = identify_languages(docs.withColumn("__row", key), model, ["__row"], text, F.col(language), F.col(source))
+    gone = stored(found.where(F.col("language") == UNKNOWN).select(F.col("__row").alias("__gone")).distinct(), "no-language")
+    return docs.join(gone, key == F.col("__gone"), "left_anti")

@@ -26,6 +26,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_key(text: str, *columns: str) -> Column:
+    """What a decision about a row depends on: ``columns`` and a hash of ``text``. As a struct it also
+    finds rows with NULLs in a join."""
+    return F.struct(*[F.col(c).alias(f"key{k}") for k, c in enumerate(columns)], F.xxhash64(text).alias("text"))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only; every other character stays as it is."""
     return F.translate(text, UPPER, UPPER.lower())

@@ -313,3 +313,17 @@ def test_punctuation_around_words():
     for text, a, b in zip(texts, starts, starts[1:]):
         expected = [w.strip("".join(filter(punctuation, w))) or w for w in words_of(text)]
         assert words_of(bare[a:b].decode()) == expected
+
+
+def test_rows_without_an_id_of_their_own_are_judged_alone(spark):
+    """Invented texts under missing and repeated ids: only the text at fault goes."""
+    rng = random.Random(9)
+    clean = [" ".join("".join(rng.choice("abcde") for _ in range(5)) for _ in range(30)) for _ in range(200)]
+    noise, item = "qkjq hmlp " * 20, "vier kleine worte hier"
+    docs = spark.createDataFrame([(None if i % 2 else 7, t, "aa", None) for i, t in enumerate(clean)]
+                                 + [(i, t, None, None) for i in (None, 7) for t in (noise, f"{clean[0]} {item}")],
+                                 "doc_id long, text string, lang string, source string").repartition(3)
+    kept = [r.text for r in language_id.keep_known_languages(docs).collect()]
+    assert noise not in kept and len(kept) == len(clean) + 2
+    items = spark.createDataFrame([(1, item)], "item_id int, text string")
+    assert sorted(r.text for r in decontaminate.drop_contaminated(docs, items).collect()) == sorted([*clean, noise, noise])
