@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import decontaminate, exact_dedup, language_id, language_model, line_dedup, mixing, near_dedup, repeats, secrets, url_filter
+from cinerank.llm import (decontaminate, exact_dedup, filter_audit, language_id, language_model, line_dedup, manifest, mixing,
+                          near_dedup, page_text, repeats, secrets, url_filter)
 from cinerank.llm.tables import read_table
 
 # Which sites and sections to crawl: (verdict, host, path prefix).
@@ -92,3 +93,21 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     return (language_model.score_texts(documents, documents.where(~held_out))
             .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without menus, adverts and other parts beside it."""
+    return page_text.extract_page_text(read_table(spark, folder, "pages"), url_filter.url_host(F.col("url")))
+
+
+def quality_filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove of each language in every order: A short texts, B repeated words,
+    C capitals, D markup characters, E copies."""
+    cells = filter_audit.document_cells(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return filter_audit.audit_orders(cells, "ABCDE")
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's digest and proof, tried out with lower-cased texts for about a third of the ids."""
+    documents = read_table(spark, folder, "documents")
+    return manifest.merkle_manifest(documents, manifest.lower_cased_sample(F.col("doc_id"), F.col("text")))
