@@ -4,8 +4,8 @@ Two paths share one formula:
 
 * relational (:func:`score_pairs`): given pairs are left-joined to both factor tables and
   scored with built-in expressions - for test sets and other explicit pair lists;
-* blocked (:func:`recommend_for`): every unseen catalogue movie of every requested user is
-  scored cell by cell (see :mod:`cinerank.model.blocks`) - for recommendation lists.
+* search (:func:`recommend_for`): the best unseen catalogue movies of every requested user are
+  found where the user's row lies (see :mod:`cinerank.model.search`) - for recommendation lists.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.columns import (RATING_MAX, RATING_MIN, clip_rating, dot_or_zero, title_or_unknown,
                                         usable_features, utc_date_of)
-from cinerank.model.blocks import blocked_top_n, blocked_unseen_pairs
 from cinerank.model.factors import FactorModel
-from cinerank.session import cut_lineage
+from cinerank.model.search import BLOCK, Estimate, seen_lists, top_movies_per_user
 
 DEFAULT_N = 10
+CATALOG_PART = 100_000  # movie ids in one list
 
 
 def raw_scores(pairs: DataFrame, model: FactorModel) -> DataFrame:
@@ -104,21 +104,17 @@ def error_by_day(events: DataFrame, model: FactorModel) -> DataFrame:
 
 
 def recommend_for(users: DataFrame, seen: DataFrame, catalog: DataFrame, model: FactorModel,
-                  n: int = DEFAULT_N, block: int | None = None) -> DataFrame:
+                  n: int = DEFAULT_N, block: int = BLOCK) -> DataFrame:
     """Top ``n`` unseen catalogue movies per requested user: ``(user_id, rank, movie_id,
     predicted_rating)``, scored with the clipped estimate and ties broken by movie id.
 
     ``users``: ids to serve; ``seen``: (user_id, movie_id) pairs never to recommend;
     ``catalog``: candidate movie ids. Users without factors are served from the biases."""
-    served = cut_lineage(users.select("user_id").distinct())
-    left = served.join(model.user_factors, "user_id", "left")
-    right = catalog.select("movie_id").distinct().join(model.movie_factors, "movie_id", "left")
-    excl = (seen.where(F.col("movie_id").isNotNull()).select("user_id", "movie_id").distinct()
-            .join(served, "user_id", "left_semi"))
-    kwargs = {} if block is None else {"block": block}
-    top = blocked_top_n(left, right, excl, n, mode="biased", mu=float(model.global_mean),
-                        lo=RATING_MIN, hi=RATING_MAX, n_left=served.count(), n_right=catalog.count(), **kwargs)
-    return top.withColumnRenamed("score", "predicted_rating")
+    rows = users.select("user_id").distinct().join(seen_lists(seen), "user_id", "left").join(model.user_factors, "user_id", "left")
+    movies = catalog.select("movie_id").distinct().join(model.movie_factors, "movie_id", "left")
+    rule = Estimate(float(model.global_mean), RATING_MIN, RATING_MAX)
+    return top_movies_per_user(rows, movies, n, rule, block).select(
+        "user_id", "rank", "movie_id", F.col("score").alias("predicted_rating"))
 
 
 def with_titles(recs: DataFrame, movies: DataFrame) -> DataFrame:
@@ -129,13 +125,23 @@ def with_titles(recs: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def unrated_movies(ratings: DataFrame, movies: DataFrame, block: int | None = None) -> DataFrame:
-    """For every user with ratings, the catalogue movies they have not rated (a NULL rating
-    counts as rated). Seen pairs are masked cell by cell; see :mod:`cinerank.model.blocks`."""
-    users = ratings.select("user_id").distinct()
-    seen = ratings.where(F.col("movie_id").isNotNull()).select("user_id", "movie_id").distinct()
-    kwargs = {} if block is None else {"block": block}
-    return blocked_unseen_pairs(users, movies.select("movie_id"), seen, **kwargs)
+def unrated_movies(ratings: DataFrame, movies: DataFrame, users: DataFrame | None = None,
+                   block: int = CATALOG_PART) -> DataFrame:
+    """For every user with ratings, the catalogue movies they have not rated (a NULL rating counts as
+    rated). With a table of ``users``, only for those of them who have ratings.
+
+    The catalogue travels as lists of about ``block`` ids, and each user's seen movies are taken out of
+    a list before it is unfolded."""
+    rated = ratings.select("user_id", "movie_id")
+    if users is not None:
+        rated = rated.join(users.select("user_id").distinct(), "user_id", "left_semi")
+    seen = rated.groupBy("user_id").agg(F.collect_set("movie_id").alias("seen"))
+    ids = movies.select("movie_id").distinct()
+    parts = max(1, -(-ids.count() // block))
+    lists = (ids.groupBy(F.pmod(F.xxhash64("movie_id"), F.lit(parts)).cast("int").alias("part"))
+             .agg(F.collect_list("movie_id").alias("movies")))
+    return (seen.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+            .join(lists, "part").select("user_id", F.explode(F.array_except("movies", "seen")).alias("movie_id")))
 
 
 UNRATED_MOVIES_SQL = """

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinerank.model import blocks, scoring, training
+from cinerank.model import scoring, search, training
 from cinerank.model.factors import (FactorModel, complete_model_names, latest_records,
                                     load_factor_model)
 from cinerank.model.store import ModelStore
@@ -190,8 +190,8 @@ def similar_movies(spark: SparkSession, folder: str, k: int = 10,
     vecs = (model.movie_factors.where(usable)
             .join(t.movies.select("movie_id"), "movie_id", "left_semi")
             .select("movie_id", "bias", "features"))
-    left = vecs.select(F.col("movie_id").alias("user_id"), "bias", "features")
-    top = blocks.blocked_top_n(left, vecs, None, k, mode="cosine")
+    left = vecs.select(F.col("movie_id").alias("user_id"), "bias", "features", F.array("movie_id").alias("seen"))
+    top = search.top_movies_per_user(left, vecs, k, search.Cosine())
     titles = t.movies.select(F.col("movie_id").alias("similar_movie_id"), F.col("title").alias("_t"))
     return top.select(F.col("user_id").alias("movie_id"), "rank",
                       F.col("movie_id").alias("similar_movie_id"),
