@@ -38,6 +38,56 @@ def cycled_weights(sources: list[str | None], cycle: tuple[float, ...] = (1, 2,
     return {s: cycle[i % len(cycle)] for i, s in enumerate(ordered)}
 
 
+def _served(rows: DataFrame) -> DataFrame:
+    """Add the running total of ``size`` in each source's order.
+
+    It is built from slices of that order, about the square root of the source's rows in number and in length, so
+    no task holds a whole source."""
+    key = [F.coalesce("source", F.lit("")), F.col("source").isNull(), "slice"]
+    before = (rows.groupBy("source", "slice").agg(F.sum("size").alias("words"))
+              .select(F.col("source").alias("source_"), F.col("slice").alias("slice_"),
+                      (F.sum("words").over(Window.partitionBy("source").orderBy("slice")) - F.col("words")).alias("before")))
+    served = F.col("before") + F.sum("size").over(Window.partitionBy(*key).orderBy("turn", "doc_id"))
+    return (rows.join(before, F.col("source").eqNullSafe(F.col("source_")) & (F.col("slice") == F.col("slice_")))
+            .select(*rows.columns, served.alias("served")))
+
+
+def _last_lap(queue: DataFrame, sizes: dict[str | None, int], targets: dict[str | None, float]) -> DataFrame:
+    """The documents with which each source fills what its whole laps leave of its target: ``doc_id``, ``source`` and
+    ``at``, the words served up to and including the document.
+
+    A source serves its queue until a document is too long for what is left, passes over it, and goes on with the
+    later ones that fit, until none does or a thousandth of the target is left. If the shortest document left out
+    ends nearer to the target, it is taken as well, as far as other sources leave room in the budget."""
+    laps = {s: targets[s] // sizes[s] * sizes[s] if sizes[s] else 0 for s in sizes}
+    gaps = {s: targets[s] - laps[s] for s in sizes if targets[s] > laps[s]}
+    waiting, parts, short = queue.where("size > 0"), [], dict(gaps)
+    while gaps:
+        left = queue.sparkSession.createDataFrame([(s, float(gap), targets[s] - gap) for s, gap in gaps.items()],
+                                                  "source_ string, gap double, start double")
+        waiting = (waiting.drop("gap", "start", "served").join(left, F.col("source").eqNullSafe(F.col("source_"))).drop("source_")
+                   .where("size <= gap"))
+        waiting = stored(_served(waiting), "mix-last-lap")
+        fitting = waiting.where("served <= gap")
+        parts.append(fitting.select("doc_id", "source", (F.col("start") + F.col("served")).alias("at")))
+        filled = {r.source: r.served for r in fitting.groupBy("source").agg(F.max("served").alias("served")).collect()}
+        short |= {s: gaps[s] - words for s, words in filled.items()}
+        gaps = {s: short[s] for s in filled if short[s] > targets[s] / 1000}
+        waiting = waiting.where("served > gap")
+    lap = queue.select("doc_id", "source", F.lit(0.0).alias("at")).limit(0)
+    for part in parts:
+        lap = lap.unionByName(part)
+    taken = lap.select(F.struct("doc_id", "source").alias("key"))
+    next_ones = (queue.where("size > 0").withColumn("key", F.struct("doc_id", "source")).join(taken, "key", "left_anti")
+                 .groupBy("source").agg(F.min(F.struct("size", "turn", "doc_id")).alias("next")).collect())
+    room, last = sum(short.values()), []
+    for r in sorted(next_ones, key=lambda r: (-short.get(r.source, 0), r.source or "")):
+        if r.next.size < 2 * short.get(r.source, 0) and r.next.size <= room:
+            room -= r.next.size
+            last.append((r.next.doc_id, r.source, float(targets[r.source] - short[r.source] + r.next.size)))
+    return lap.unionByName(queue.sparkSession.createDataFrame(last, lap.schema))
+
+
 def mix_schedule(
     docs: DataFrame,
     weights: dict[str | None, float] | None = None,
@@ -53,8 +103,9 @@ def mix_schedule(
     The budget is ``share`` of all words. ``weights`` has one entry for each source, by default those
     of ``cycled_weights``. Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``,
     ``target`` (of its source), ``copies`` (how often the mix takes the document, at most
-    ``max_repeats``), ``taken`` (words, repeats counted) and ``finish`` (virtual time of the first
-    copy). Documents are taken whole, so a source ends within one document of its target.
+    ``max_repeats``), ``taken`` (words, repeats counted) and ``times`` (virtual finish times of its
+    copies). Documents are taken whole; one too long for what its source may still give is passed over, so a
+    source ends within its shortest document left out, or a thousandth, of its target.
 
     NULL and empty texts have size 0 and are never taken. NULL is a source of its own. Rows that share
     doc_id and source are one document of their summed size. The order depends on ids and ``seed``
@@ -67,33 +118,28 @@ def mix_schedule(
     sizes = {r.source: r.words for r in stats}
     budget = share * sum(sizes.values())
     targets = source_targets(sizes, weights or cycled_weights(list(sizes)), budget, max_repeats)
-    # A source's running total is built from slices of its order, about the square root of its rows
-    # in number and in length, so no task holds a whole source.
     sources = docs.sparkSession.createDataFrame(
         [(r.source, r.words, targets[r.source], math.isqrt(r.rows) + 1) for r in stats],
         "source_ string, source_size long, target double, slices long")
-    queued = (items.join(sources, F.col("source").eqNullSafe(F.col("source_"))).drop("source_")
-              .withColumn("turn", F.xxhash64(F.lit(seed), "doc_id", "source"))
-              .withColumn("slice", F.floor((F.col("turn") / 2.0**64 + 0.5) * F.col("slices"))))
-    key = [F.coalesce("source", F.lit("")), F.col("source").isNull(), "slice"]
-    before = (queued.groupBy("source", "slice").agg(F.sum("size").alias("words"))
-              .select(F.col("source").alias("source_"), F.col("slice").alias("slice_"),
-                      (F.sum("words").over(Window.partitionBy("source").orderBy("slice")) - F.col("words")).alias("before")))
-    served = F.col("before") + F.sum("size").over(Window.partitionBy(*key).orderBy("turn", "doc_id"))
-    queue = stored(
-        queued.join(before, F.col("source").eqNullSafe(F.col("source_")) & (F.col("slice") == F.col("slice_")))
-        .select("doc_id", "source", "size", "source_size", "target", "turn", served.alias("served")), "mix-queue")
-    copies = F.array(*[F.struct(((F.lit(n) * F.col("source_size") + F.col("served")) / F.col("target")).alias("finish"),
-                                F.col("turn"), F.lit(n).alias("copy")) for n in range(max_repeats)])
-    # A source stops at its target, with the document that crosses it only if that ends nearer to it.
-    near = 1 + F.col("size") / (2 * F.col("target"))
-    timed = queue.withColumn("order", F.when((F.col("size") > 0) & (F.col("target") > 0),
-                                             F.filter(copies, lambda at: at["finish"] <= near)))
+    queue = stored(_served(
+        items.join(sources, F.col("source").eqNullSafe(F.col("source_"))).drop("source_")
+        .withColumn("turn", F.xxhash64(F.lit(seed), "doc_id", "source"))
+        .withColumn("slice", F.floor((F.col("turn") / 2.0**64 + 0.5) * F.col("slices"))).drop("slices")), "mix-queue")
+    lap = _last_lap(queue, sizes, targets).select(F.col("doc_id").alias("id_"), F.col("source").alias("source_"), "at")
+    place = lambda words, n: F.struct((words / F.col("target")).alias("finish"), F.col("turn"), n.cast("int").alias("copy"))
+    laps = F.floor(F.col("target") / F.col("source_size")).cast("int")
+    whole = F.transform(F.slice(F.array(*[F.lit(n) for n in range(max_repeats)]), F.lit(1), laps),
+                        lambda n: place(n * F.col("source_size") + F.col("served"), n))
+    timed = stored(
+        queue.join(lap, F.col("doc_id").eqNullSafe(F.col("id_")) & F.col("source").eqNullSafe(F.col("source_")), "left")
+        .withColumn("order", F.when((F.col("size") > 0) & (F.col("target") > 0), F.concat(
+            whole, F.when(F.col("at").isNull(), F.array()).otherwise(F.array(place(F.col("at"), laps)))))), "mix-times")
     last = _last_within(timed.select("size", F.explode("order").alias("at")), budget, sum(r.rows for r in stats))
-    taken = F.lit(0) if last is None else F.size(F.filter(F.coalesce("order", F.array()), lambda at: at <= last))
-    return (timed.withColumn("copies", taken)
+    order = F.coalesce("order", F.array())
+    taken = F.slice(order, 1, 0) if last is None else F.filter(order, lambda at: at <= last)
+    return (timed.withColumn("order", taken).withColumn("copies", F.size("order"))
             .select("doc_id", "source", "size", "source_size", "target", "copies",
-                    (F.col("size") * F.col("copies")).alias("taken"), F.get("order", F.lit(0))["finish"].alias("finish")))
+                    (F.col("size") * F.col("copies")).alias("taken"), F.col("order.finish").alias("times")))
 
 
 def _last_within(copies: DataFrame, budget: float, rows: int):
@@ -123,13 +169,11 @@ def mix_documents(docs: DataFrame, doc_id: str = "doc_id", source: str = "source
     """The mix itself: the rows of ``docs`` in the order of their virtual finish times, each as often
     as ``mix_schedule`` takes it, with its ``mix_copy`` (from 0) and ``mix_time``.
 
-    Rows are sorted over all files of the result, so any first part of them is a mix as well."""
+    Rows are sorted over all files of the result, so any first part of them is a mix as well. Input columns
+    of these two names are replaced."""
     plan = (mix_schedule(docs, doc_id=doc_id, source=source, **options).where("copies > 0")
-            .select(F.col("doc_id").alias("__id"), F.col("source").alias("__source"), "copies",
-                    F.col("finish").alias("__finish"), (F.col("source_size") / F.col("target")).alias("__lap")))
+            .select(F.col("doc_id").alias("__id"), F.col("source").alias("__source"), F.col("times").alias("__times")))
     return (docs.drop("mix_copy", "mix_time")
-            .join(plan.withColumnRenamed("copies", "__copies"),
-                  F.col(doc_id).eqNullSafe(F.col("__id")) & F.col(source).eqNullSafe(F.col("__source")))
-            .withColumn("mix_copy", F.explode(F.sequence(F.lit(0), F.col("__copies") - 1)))
-            .withColumn("mix_time", F.col("__finish") + F.col("mix_copy") * F.col("__lap"))
-            .drop("__id", "__source", "__copies", "__finish", "__lap").sort("mix_time", doc_id))
+            .join(plan, F.col(doc_id).eqNullSafe(F.col("__id")) & F.col(source).eqNullSafe(F.col("__source")))
+            .select(*[c for c in docs.columns if c not in ("mix_copy", "mix_time")],
+                    F.posexplode("__times").alias("mix_copy", "mix_time")).sort("mix_time", doc_id))

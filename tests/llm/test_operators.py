@@ -246,14 +246,26 @@ def test_mix_meets_targets(docs, rows, none):
     assert sum(r[0].target for r in by_source.values()) == pytest.approx(sum(sizes.values()))
     for of in by_source.values():
         assert of[0].target <= 3 * of[0].source_size
-        assert abs(sum(r.taken for r in of) - of[0].target) <= 2 * max(r.size for r in of)
-    assert {tuple(r) for r in mixing.mix_schedule(docs.repartition(3)).collect()} == {tuple(r) for r in found}
+        left = of[0].target - sum(r.taken for r in of)
+        laps = min(r.copies for r in of if r.size)
+        assert 0 <= left <= of[0].target / 1000 or abs(left) < min(r.size for r in of if r.size and r.copies == laps)
+    assert set(map(str, mixing.mix_schedule(docs.repartition(3)).collect())) == set(map(str, found))
     mixed = mixing.mix_documents(docs).collect()
     assert Counter(r.doc_id for r in mixed) == Counter({r.doc_id: r.copies for r in found if r.copies})
     assert [r.mix_time for r in mixed] == sorted(r.mix_time for r in mixed)
     assert mixing.mix_schedule(none).count() == 0 == mixing.mix_documents(none).count()
 
 
+def test_a_long_document_does_not_stop_its_source(spark):
+    """Made-up sources: one holds a document as long as all others together; repeated rows are one document."""
+    rows = [(i, "w " * 10, "a") for i in range(1000)] + [(1000, "w " * 10_000, "a"), (1000, "w", "a"), (1, "w " * 40_000, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    for seed in range(3):
+        found = mixing.mix_schedule(docs, {"a": 1.0, "b": 5.0}, seed=seed).where("source = 'a'").collect()
+        assert len(found) == 1001 and found[0].target == pytest.approx(60_001 / 6)
+        assert abs(found[0].target - sum(r.taken for r in found)) <= 11
+
+
 def test_targets_stop_at_what_a_source_can_give():
     targets = mixing.source_targets({"a": 10, "b": 100, "c": 100, "z": 0}, {"a": 3, "b": 1, "c": 1, "z": 1}, 210, 3)
     assert targets == {"a": 30.0, "b": 90.0, "c": 90.0, "z": 0.0}
