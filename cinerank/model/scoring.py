@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.columns import (RATING_MAX, RATING_MIN, clip_rating, dot_or_zero, title_or_unknown,
                                         usable_features, utc_date_of)
-from cinerank.model.factors import FactorModel
+from cinerank.model.factors import FactorModel, complete_model_names
 from cinerank.model.search import BLOCK, Estimate, seen_lists, top_movies_per_user
+from cinerank.operators.temporal import as_of_join
 
 DEFAULT_N = 10
 CATALOG_PART = 100_000  # movie ids in one list
@@ -103,6 +104,24 @@ def error_by_day(events: DataFrame, model: FactorModel) -> DataFrame:
         F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae"))
 
 
+def score_as_served(events: DataFrame, registry: DataFrame, user_factors: DataFrame, movie_factors: DataFrame) -> DataFrame:
+    """Each event's estimate by the model in force at its ``event_time``, and the estimate's error.
+
+    In force is the complete model with the latest registry record by then. A record made later changes no
+    earlier event. Before the first there is no estimate."""
+    names = complete_model_names(registry, user_factors, movie_factors)
+    records = registry.join(names, "model_name", "left_semi").select("created_at", "model_name", "global_mean")
+    served = as_of_join(events, records, "event_time", "created_at").select(
+        "event_id", "event_time", "user_id", "movie_id", "rating", "record.*")
+    users = user_factors.select("user_id", "model_name", F.col("bias").alias("_bu"), F.col("features").alias("_p"))
+    movies = movie_factors.select("movie_id", "model_name", F.col("bias").alias("_bi"), F.col("features").alias("_q"))
+    raw = (F.col("global_mean") + F.coalesce("_bu", F.lit(0.0)) + F.coalesce("_bi", F.lit(0.0)) + dot_or_zero("_p", "_q"))
+    return (served.join(users, ["user_id", "model_name"], "left").join(movies, ["movie_id", "model_name"], "left")
+            .withColumn("predicted_rating", clip_rating(raw))
+            .select("event_id", "event_time", "model_name", F.col("created_at").alias("model_created_at"), "predicted_rating",
+                    (F.col("predicted_rating") - F.col("rating")).alias("error")))
+
+
 def recommend_for(users: DataFrame, seen: DataFrame, catalog: DataFrame, model: FactorModel,
                   n: int = DEFAULT_N, block: int = BLOCK) -> DataFrame:
     """Top ``n`` unseen catalogue movies per requested user: ``(user_id, rank, movie_id,
@@ -322,3 +341,16 @@ SELECT model_name, count(*) AS n_pairs, count(*) FILTER (WHERE has_dot) AS n_dot
        count(*) FILTER (WHERE NOT has_u) AS n_user_missing, count(*) FILTER (WHERE NOT has_m) AS n_movie_missing
 FROM j GROUP BY model_name
 """
+
+SCORE_FEED_AS_SERVED_SQL = """
+WITH r AS (SELECT DISTINCT created_at, model_name, global_mean AS mu FROM model_registry
+           WHERE model_name IN (SELECT model_name FROM user_factors) AND model_name IN (SELECT model_name FROM movie_factors)),
+e AS (SELECT f.*, r.* FROM (SELECT DISTINCT * FROM rating_feed) f LEFT JOIN r ON r.created_at <= f.event_time
+      QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY r.created_at DESC NULLS LAST, r.model_name DESC) = 1),
+s AS (SELECT mu.*, """ + _CLIP.format(x=_RAW_SCORE) + """ AS estimate
+      FROM e mu LEFT JOIN user_factors u ON u.user_id = mu.user_id AND u.model_name = mu.model_name
+      LEFT JOIN movie_factors m ON m.movie_id = mu.movie_id AND m.model_name = mu.model_name)
+SELECT event_id, event_time, model_name, created_at AS model_created_at,
+       CASE WHEN model_name IS NOT NULL THEN estimate END AS predicted_rating,
+       CASE WHEN model_name IS NOT NULL THEN estimate - rating END AS error FROM s
+"""

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinerank.functions.columns import title_or_unknown
+from cinerank.functions.columns import title_or_unknown, utc_month_from_epoch
 from cinerank.sources.tables import GENRES
 
 DEFAULT_TOP_N = 10
@@ -515,3 +515,43 @@ SELECT * FROM (
          AS rank, movie_id, title, n_ratings, average_rating FROM g
 ) WHERE rank <= 5
 """
+
+
+def rating_volume_subtotals(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Rating volume and mean by genre, release year and month, with every subtotal and the grand total.
+
+    A dimension that a row adds up over is NULL with its ``all_`` flag set, so an unknown year or month stays apart
+    from the total. Ratings are summed by movie and month first. Each such sum then stands once for every genre of
+    its movie and once for all genres together, so a movie of several genres counts once in totals over genres."""
+    genres = F.filter(F.array(*[F.when(F.col(g) == 1, F.lit(g)) for g in GENRES]), lambda g: g.isNotNull())
+    described = movies.select("movie_id", release_year("release_date").alias("release_year"),
+                              F.array_append(genres, F.lit(None)).alias("genres"))
+    sums = (ratings.where(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
+            .groupBy("movie_id", utc_month_from_epoch("timestamp").alias("month"))
+            .agg(F.count("*").alias("n"), F.sum("rating").alias("total")))
+    by_genre = sums.join(described, "movie_id").select("release_year", "month", "n", "total", F.explode("genres").alias("genre"))
+    year, month = F.col("release_year"), F.col("month")
+    return (by_genre.groupingSets([["genre", year, month], ["genre", year], ["genre", month], ["genre"]], "genre", year, month)
+            .agg(F.grouping("release_year").alias("no_year"), F.grouping("month").alias("no_month"),
+                 F.sum("n").alias("n_ratings"), (F.sum("total") / F.sum("n")).alias("average_rating"))
+            .select("genre", "release_year", "month", F.col("genre").isNull().alias("all_genres"),
+                    (F.col("no_year") == 1).alias("all_years"), (F.col("no_month") == 1).alias("all_months"),
+                    "n_ratings", "average_rating"))
+
+
+RATING_VOLUME_SUBTOTALS_SQL = """
+WITH m AS (SELECT movie_id, {genres} AS genres,
+                  CASE WHEN regexp_full_match(release_date,
+                         '[0-9]{{2}}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{{4}}')
+                       THEN CAST(substr(release_date, 8, 4) AS INT) END AS release_year FROM movies),
+r AS (SELECT genres, release_year, rating,
+             CAST(date_trunc('month', to_timestamp(timestamp) AT TIME ZONE 'UTC') AS DATE) AS month
+      FROM ratings JOIN m USING (movie_id) WHERE rating IS NOT NULL),
+g AS (SELECT unnest(genres) AS genre, * EXCLUDE (genres) FROM r)
+SELECT genre, release_year, month, false AS all_genres, grouping(release_year) = 1 AS all_years,
+       grouping(month) = 1 AS all_months, count(*) AS n_ratings, avg(rating) AS average_rating
+FROM g GROUP BY genre, CUBE (release_year, month)
+UNION ALL
+SELECT NULL, release_year, month, true, grouping(release_year) = 1, grouping(month) = 1, count(*), avg(rating)
+FROM r GROUP BY CUBE (release_year, month) HAVING count(*) > 0
+""".format(genres="list_filter([" + ", ".join(f"CASE WHEN {g} = 1 THEN '{g}' END" for g in GENRES) + "], lambda g: g IS NOT NULL)")

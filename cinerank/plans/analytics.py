@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators import affinity, approx, catalog, feed, quality, users
+from cinerank.operators import affinity, approx, catalog, feed, quality, temporal, users
 from cinerank import session
 from cinerank.session import new_run_dir, publish_folder, publish_table
 from cinerank.sources import tables
@@ -111,6 +111,18 @@ def release_year_average_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.release_year_average_ratings(t.movies, t.ratings)
 
 
+def rating_volume_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating volume and mean by genre, release year and month, with all subtotals."""
+    t = _t(spark, folder)
+    return catalog.rating_volume_subtotals(t.movies, t.ratings)
+
+
+def coordinated_raters(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who rate the same movies within a minute of each other."""
+    t = _t(spark, folder)
+    return temporal.coordinated_raters(t.ratings, t.rating_feed)
+
+
 def most_rated_movies(spark: SparkSession, folder: str) -> DataFrame:
     """The popularity list: movies with the most ratings rows."""
     t = _t(spark, folder)

@@ -143,6 +143,12 @@ def model_error_on_feed(spark: SparkSession, folder: str, model_name: str = SERV
     return scoring.error_by_day(unique_events(t.rating_feed), _model(t, model_name))
 
 
+def score_feed_as_served(spark: SparkSession, folder: str) -> DataFrame:
+    """What the service predicted at the time: each feed event by the model in force when it happened."""
+    t = _t(spark, folder)
+    return scoring.score_as_served(unique_events(t.rating_feed), t.model_registry, t.user_factors, t.movie_factors)
+
+
 def cold_start_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per complete stored model: distinct test pairs scored with a dot product, and those
     whose user or movie has no factor row - the cold-start share behind a model's error."""
