@@ -34,6 +34,8 @@ def main(argv=None) -> None:
     parser.add_argument("--users", type=lambda text: [int(u) for u in text.split(",")],
                         help="user ids to serve, separated by commas (default: all who asked)")
     parser.add_argument("--n", type=int, help="length of a top-n list")
+    parser.add_argument("--model", dest="model_name", help="stored model to use; in-service for the one that the last "
+                                                           "retraining put into service")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--write", help="write the result as Parquet to this new path")
     args = parser.parse_args(argv)
@@ -45,10 +47,10 @@ def main(argv=None) -> None:
         return
     if not args.folder:
         parser.error("a folder of tables is required")
-    options = {name: getattr(args, name) for name in ("users", "n") if getattr(args, name) is not None}
+    options = {name: getattr(args, name) for name in ("users", "n", "model_name") if getattr(args, name) is not None}
     for name in options:
         if name not in inspect.signature(table[args.job]).parameters:
-            parser.error(f"{args.job} takes no --{name}")
+            parser.error(f"{args.job} takes no --{name.removesuffix('_name')}")
     spark = create_session()
     df = table[args.job](spark, args.folder, **options)
     if args.write:

@@ -67,7 +67,7 @@ def top_movies(spark: SparkSession, folder: str, n: int = catalog.DEFAULT_TOP_N)
 def top_movie_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """Publishes the four tier lists as one table and returns it."""
     t = _t(spark, folder)
-    return spark.read.parquet(publish_table(catalog.top_movie_tiers(t.movies, t.ratings), "top_movie_tiers"))
+    return spark.read.parquet(publish_table(catalog.top_movie_tiers(t.movies, t.ratings), "top_movie_tiers", folder))
 
 
 def top_movies_min_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,7 +208,7 @@ def user_genre_profile(spark: SparkSession, folder: str) -> DataFrame:
 def user_rating_histories(spark: SparkSession, folder: str) -> DataFrame:
     """Publishes the per-user history table and returns it."""
     hist = users.user_rating_histories(_t(spark, folder).ratings)
-    return spark.read.parquet(publish_table(hist, "user_rating_histories"))
+    return spark.read.parquet(publish_table(hist, "user_rating_histories", folder))
 
 
 def unrated_movie_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,7 +229,7 @@ def validate_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def dedupe_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the deduplicated snapshot and returns it."""
     deduped = quality.dedupe_ratings(_t(spark, folder).ratings)
-    return spark.read.parquet(publish_table(deduped, "deduplicated_ratings"))
+    return spark.read.parquet(publish_table(deduped, "deduplicated_ratings", folder))
 
 
 def check_base_test_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,7 +276,7 @@ def merge_rating_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the merged snapshot and returns it."""
     t = _t(spark, folder)
     merged = feed.merge_rating_feed(t.ratings, t.rating_feed)
-    return spark.read.parquet(publish_table(merged, "merged_ratings"))
+    return spark.read.parquet(publish_table(merged, "merged_ratings", folder))
 
 
 # Approximate ------------------------------------------------------------------------------
@@ -345,7 +345,7 @@ def build_tables_from_files(spark: SparkSession, folder: str) -> DataFrame:
     from cinerank.sources import delimited
     t = _t(spark, folder)
     movies, ratings = delimited.tables_from_lines(t.movie_lines, t.rating_lines)
-    built = _t(spark, publish_folder({"movies": movies, "ratings": ratings}, "built_tables"))
+    built = _t(spark, publish_folder({"movies": movies, "ratings": ratings}, "built_tables", folder))
     return delimited.summarise_per_movie(built.movies, built.ratings)
 
 

@@ -7,6 +7,8 @@ registry record of that name, and its factors from the factor tables.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,11 +17,12 @@ from cinerank.model import scoring, search, training
 from cinerank.model.factors import (FactorModel, complete_model_names, latest_records,
                                     load_factor_model)
 from cinerank.model.store import ModelStore
-from cinerank.operators.feed import unique_events
-from cinerank.session import current_version, cut_lineage, folder_key, new_run_dir, publish_table, state_dir
+from cinerank.operators.feed import merge_rating_feed, unique_events
+from cinerank.session import current_version, cut_lineage, new_run_dir, publish_table, state_dir
 from cinerank.sources.tables import REGISTRY_COLUMNS, TableFolder
 
 SERVING_MODEL = "SVD_Model_20261201_020000"
+IN_SERVICE = "in-service"
 DEFAULT_N = 10
 
 
@@ -32,13 +35,25 @@ def model_store(spark: SparkSession, folder: str) -> ModelStore:
     return ModelStore(spark, state_dir(spark, "model_store", folder))
 
 
-def stored_model(spark: SparkSession, folder: str, name: str = SERVING_MODEL) -> FactorModel:
-    """Model ``name`` from the tables in ``folder`` or, if they don't hold it, from the model store."""
+def stored_model(spark: SparkSession, folder: str, name: str = SERVING_MODEL, new_users: bool = False,
+                 require_complete: bool = False) -> FactorModel:
+    """Model ``name`` from the tables in ``folder`` or, if they don't hold it, from the model store.
+
+    ``IN_SERVICE`` stands for the model that the last retraining put into service. With ``new_users``, the model also
+    knows the users that ``recommend_new_users`` has learned for it."""
     t = _t(spark, folder)
+    name = serving_model_name(spark, folder) if name == IN_SERVICE else name
     if t.model_registry.where(F.col("model_name") == name).isEmpty():
         store = model_store(spark, folder)
-        return load_factor_model(store.registry(), store.user_factors(), store.movie_factors(), name)
-    return load_factor_model(t.model_registry, t.user_factors, t.movie_factors, name, require_complete=False)
+        model = load_factor_model(store.registry(), store.user_factors(), store.movie_factors(), name)
+    else:
+        model = load_factor_model(t.model_registry, t.user_factors, t.movie_factors, name, require_complete)
+    learned = current_version(spark, f"new_users/{name}", folder) if new_users else None
+    if learned:
+        users = spark.read.parquet(learned).join(model.user_factors.select("user_id"), "user_id", "left_anti")
+        known = model.user_factors.withColumn("features", F.col("features").cast("array<double>"))
+        model = replace(model, user_factors=known.unionByName(users))
+    return model
 
 
 def _model(t: TableFolder, name: str = SERVING_MODEL) -> FactorModel:
@@ -70,8 +85,9 @@ def rank_predictions(spark: SparkSession, folder: str, n: int = DEFAULT_N,
 def evaluate_model(spark: SparkSession, folder: str, model_name: str = SERVING_MODEL) -> DataFrame:
     """RMSE and MAE of the stored model on the predefined test ratings."""
     t = _t(spark, folder)
-    return scoring.evaluate(t.ratings_test, _model(t, model_name)).select(
-        F.lit(model_name).alias("model_name"), "n", "rmse", "mae")
+    model = _model(t, model_name)
+    return scoring.evaluate(t.ratings_test, model).select(
+        F.lit(model.name).alias("model_name"), "n", "rmse", "mae")
 
 
 def recommend(spark: SparkSession, folder: str, n: int = DEFAULT_N,
@@ -96,7 +112,7 @@ def recommend_after_feed(spark: SparkSession, folder: str, n: int = DEFAULT_N,
 
 
 def _all_user_recommendations(t: TableFolder, n: int, model_name: str) -> DataFrame:
-    model = load_factor_model(t.model_registry, t.user_factors, t.movie_factors, model_name)
+    model = stored_model(t.spark, t.folder, model_name, require_complete=True)
     users = t.ratings.select("user_id").distinct()
     return scoring.with_titles(scoring.recommend_for(users, t.ratings, t.movies, model, n), t.movies)
 
@@ -108,7 +124,7 @@ def recommend_all_users(spark: SparkSession, folder: str, n: int = DEFAULT_N,
     Refuses to run unless the model has both its registry record and its factors."""
     t = _t(spark, folder)
     recs = _all_user_recommendations(t, n, model_name)
-    return spark.read.parquet(publish_table(recs, "recommendations"))
+    return spark.read.parquet(publish_table(recs, "recommendations", folder))
 
 
 def recommendation_coverage(spark: SparkSession, folder: str, n: int = DEFAULT_N,
@@ -322,6 +338,8 @@ def regularized_biases(spark: SparkSession, folder: str) -> DataFrame:
 # Factor-model settings used by the jobs below; rank 100 is the model's documented default.
 FIT_PARAMS = training.FitParams(rank=100, max_iter=20, reg=0.5, seed=42)
 
+NEW_USER_RIDGE = 10.0  # weight of the penalty on a new user's bias and factors
+
 BACKTEST_MONTHS = ("2026-09-01", "2026-10-01", "2026-11-01")
 BACKTEST_PARAMS = training.FitParams(rank=10, max_iter=10, reg=0.5, seed=42)
 
@@ -347,14 +365,14 @@ def fit_model(spark: SparkSession, folder: str, params: training.FitParams = FIT
 
 def fit_or_load(spark: SparkSession, folder: str, model_name: str = SERVING_MODEL,
                 store_dir: str | None = None,
-                params: training.FitParams = FIT_PARAMS) -> DataFrame:
-    """Reuse a complete stored model by name; otherwise train on the base ratings, evaluate on
+                params: training.FitParams = FIT_PARAMS, retrain: bool = False) -> DataFrame:
+    """Reuse a complete stored model by name; otherwise, or with ``retrain``, train on the base ratings, evaluate on
     the holdout and save (factors first, record last). Returns the record and ``trained``."""
     t = _t(spark, folder)
     store = ModelStore(spark, store_dir or state_dir(spark, "model_store", folder), t.model_registry,
                        t.user_factors, t.movie_factors)
     trained = False
-    if not store.is_complete(model_name):
+    if retrain or not store.is_complete(model_name):
         train, test = _split(t)
         model = training.fit_factor_model(train, params, model_name)
         _, rmse, mae = training.holdout_errors(model, test)
@@ -395,16 +413,31 @@ def fold_in_new_users(spark: SparkSession, folder: str, model_name: str = SERVIN
     eligible = (current.groupBy("user_id").agg(F.count("*").alias("n")).where(F.col("n") >= 3)
                 .join(model.user_factors.select("user_id"), "user_id", "left_anti"))
     rows = current.join(eligible.select("user_id"), "user_id", "left_semi")
-    folded = training.fold_in_users(rows, model)
+    folded = training.fold_in_users(rows, model).withColumn("features", F.col("features").cast("array<float>"))
     out = new_run_dir(spark, "fold_in_new_users")
     folded.withColumn("model_name", F.lit(model_name)).write.partitionBy("model_name").parquet(
         f"{out}/user_factors")
     return spark.read.parquet(f"{out}/user_factors").select("user_id", "bias", "features")
 
 
+def recommend_new_users(spark: SparkSession, folder: str, n: int = DEFAULT_N,
+                        model_name: str = SERVING_MODEL) -> DataFrame:
+    """Learn the taste of users whom the model doesn't know from their own ratings, keep it with the model
+    (``stored_model(..., new_users=True)``), and return their top-n movies that neither the snapshot nor the feed
+    names for them."""
+    t, events = _t(spark, folder), unique_events(_t(spark, folder).rating_feed)
+    model = _model(t, model_name)
+    ratings = merge_rating_feed(t.ratings, events).join(model.user_factors.select("user_id"), "user_id", "left_anti")
+    learned = spark.read.parquet(publish_table(
+        training.fold_in_users(ratings, model, lam=0.0, ridge=NEW_USER_RIDGE), f"new_users/{model.name}", folder))
+    seen = t.ratings.select("user_id", "movie_id").unionByName(events.select("user_id", "movie_id"))
+    recs = scoring.recommend_for(learned.select("user_id"), seen, t.movies, replace(model, user_factors=learned), n)
+    return scoring.with_titles(recs, t.movies)
+
+
 def serving_model_name(spark: SparkSession, folder: str) -> str:
     """The model that the last retraining for ``folder`` put into service, else the default one."""
-    path = current_version(spark, f"serving_model/{folder_key(folder)}")
+    path = current_version(spark, "serving_model", folder)
     return spark.read.parquet(path).first()["model_name"] if path else SERVING_MODEL
 
 
@@ -415,11 +448,9 @@ def periodic_retrain(spark: SparkSession, folder: str, model_name: str | None =
     the last run put into service). If it is at least as good and clears the damped-bias bar, it is saved in
     the model store and serves from now on. Then every user's recommendations are published anew with
     whichever model serves. Returns one summary row."""
-    from cinerank.operators.feed import merge_rating_feed
-
     t = _t(spark, folder)
     previous = model_name or serving_model_name(spark, folder)
-    merged = spark.read.parquet(publish_table(merge_rating_feed(t.ratings, t.rating_feed), "merged_ratings"))
+    merged = spark.read.parquet(publish_table(merge_rating_feed(t.ratings, t.rating_feed), "merged_ratings", folder))
     test = training.training_triples(t.ratings_test)
     train = cut_lineage(merged.select("user_id", "movie_id", "rating").join(
         test.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti"))
@@ -439,11 +470,11 @@ def periodic_retrain(spark: SparkSession, folder: str, model_name: str | None =
         served_name = store.save(candidate, model_dir=store.root, test_rmse=cand_rmse,
                                  test_mae=cand_mae)["model_name"]
         publish_table(spark.createDataFrame([(served_name,)], "model_name STRING"),
-                      f"serving_model/{folder_key(folder)}")
+                      "serving_model", folder)
     model = stored_model(spark, folder, served_name)
     users = merged.select("user_id").distinct()
     recs = scoring.with_titles(scoring.recommend_for(users, merged, t.movies, model, n), t.movies)
-    path = publish_table(recs, "recommendations")
+    path = publish_table(recs, "recommendations", folder)
     n_recs = spark.read.parquet(path).count()
     row = [(served_name, previous, bool(publish), float(cand_rmse), float(cand_mae), float(serve_rmse),
             float(bias_rmse), int(n_recs), path)]

@@ -28,7 +28,7 @@ def ratings_for_users(spark: SparkSession, folder: str, users: Iterable[int] | D
     rating as the table ``users_not_found``."""
     t = TableFolder(spark, folder)
     wanted = _requested(spark, t, "ratings", users)
-    publish_table(requests.users_without_ratings(wanted, t.ratings), "users_not_found")
+    publish_table(requests.users_without_ratings(wanted, t.ratings), "users_not_found", folder)
     return user_ratings(t.ratings, wanted)
 
 
@@ -50,7 +50,7 @@ def erase_users(spark: SparkSession, folder: str, users: Iterable[int] | DataFra
     t = TableFolder(spark, folder)
     erased = cut_lineage(_requested(spark, t, "erase", users))
     version = publish_folder({name: requests.without_users(name, t.table(name), erased)
-                              for name in requests.USER_TABLES}, "erased_tables")
+                              for name in requests.USER_TABLES}, "erased_tables", folder)
     kept = TableFolder(spark, version)
     report = None
     for name in requests.USER_TABLES:

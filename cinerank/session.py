@@ -72,15 +72,18 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 def folder_key(folder: str) -> str:
     """A short name for a folder of tables, under which what belongs to it is kept."""
-    return hashlib.sha256(folder.encode()).hexdigest()[:16]
+    return hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
 
 
 def state_dir(spark: SparkSession, job: str, folder: str) -> str:
     """The lasting folder of ``job`` for the tables in ``folder``: each run finds what earlier runs left.
 
     It lies below ``spark.cinerank.stateDir`` if that is set, else below the checkpoint folder."""
-    root = spark.conf.get("spark.cinerank.stateDir", "") or checkpoint_root(spark)
-    return f"{root.rstrip('/')}/cinerank/state/{job}/{folder_key(folder)}"
+    return f"{lasting_root(spark)}/cinerank/state/{job}/{folder_key(folder)}"
+
+
+def lasting_root(spark: SparkSession) -> str:
+    return (spark.conf.get("spark.cinerank.stateDir", "") or checkpoint_root(spark)).rstrip("/")
 
 
 def cut_lineage(df):
@@ -95,30 +98,33 @@ def cut_lineage(df):
     return out
 
 
-def published_root(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_root(spark)}/cinerank/published/{name}"
+def published_root(spark: SparkSession, name: str, folder: str = "") -> str:
+    """Where the versions of table ``name`` lie that jobs made from the tables in ``folder``. Like the state of
+    jobs, they outlast the checkpoint folder if ``spark.cinerank.stateDir`` is set."""
+    return f"{lasting_root(spark)}/cinerank/published/{folder_key(folder)}/{name}"
 
 
-def publish_table(df, name: str) -> str:
-    """Publish ``df`` as the new version of table ``name`` and return the version's path.
+def publish_table(df, name: str, folder: str = "") -> str:
+    """Publish ``df``, made from the tables in ``folder``, as the new version of table ``name`` and return the
+    version's path.
 
-    Each version is a new folder ``<published>/<name>/<stamp>-<id>``; the newest folder whose
+    Each version is a new folder ``<published>/<folder>/<name>/<stamp>-<id>``; the newest folder whose
     write completed (``_SUCCESS``) is the table's current content. Publishing therefore
     replaces the table for readers without removing the previous version, and a write that
     stops half-way never becomes current."""
     spark = df.sparkSession
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    path = f"{published_root(spark, name)}/{stamp}-{uuid.uuid4().hex[:8]}"
+    path = f"{published_root(spark, name, folder)}/{stamp}-{uuid.uuid4().hex[:8]}"
     df.write.parquet(path)
     return path
 
 
-def publish_folder(tables: dict, name: str) -> str:
+def publish_folder(tables: dict, name: str, folder: str = "") -> str:
     """Publish several tables as one version, ``<version>/<table>.parquet``, that any job can take as its
     folder. The version becomes current once the last table is written."""
     spark = next(iter(tables.values())).sparkSession
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    path = f"{published_root(spark, name)}/{stamp}-{uuid.uuid4().hex[:8]}"
+    path = f"{published_root(spark, name, folder)}/{stamp}-{uuid.uuid4().hex[:8]}"
     for table, df in tables.items():
         df.write.parquet(f"{path}/{table}.parquet")
     marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
@@ -126,25 +132,25 @@ def publish_folder(tables: dict, name: str) -> str:
     return path
 
 
-def current_version(spark: SparkSession, name: str) -> str | None:
+def current_version(spark: SparkSession, name: str, folder: str = "") -> str | None:
     """Path of the newest complete version of published table ``name`` (None if none)."""
     jvm = spark._jvm
-    root = jvm.org.apache.hadoop.fs.Path(published_root(spark, name))
+    root = jvm.org.apache.hadoop.fs.Path(published_root(spark, name, folder))
     fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(root):
         return None
     names = sorted((st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()),
                    reverse=True)
     for v in names:
-        path = f"{published_root(spark, name)}/{v}"
+        path = f"{published_root(spark, name, folder)}/{v}"
         if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")):
             return path
     return None
 
 
-def read_published(spark: SparkSession, name: str):
+def read_published(spark: SparkSession, name: str, folder: str = ""):
     """The current content of published table ``name``."""
-    path = current_version(spark, name)
+    path = current_version(spark, name, folder)
     if path is None:
         raise LookupError(f"no published version of {name}")
     return spark.read.parquet(path)

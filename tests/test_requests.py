@@ -22,7 +22,7 @@ def test_unknown_users_are_reported_as_not_found(spark, small):
     user = TableFolder(spark, small).ratings.first().user_id
     rows = requests.ratings_for_users(spark, small, users=[user, user, UNKNOWN_USER])
     assert rows.count() == TableFolder(spark, small).ratings.where(f"user_id = {user}").count()
-    assert [r.user_id for r in read_published(spark, "users_not_found").collect()] == [UNKNOWN_USER]
+    assert [r.user_id for r in read_published(spark, "users_not_found", small).collect()] == [UNKNOWN_USER]
 
 
 def test_line_user_id(spark):
@@ -35,7 +35,7 @@ def test_line_user_id(spark):
 def test_erased_users_stay_erased(spark, small):
     asked = TableFolder(spark, small).user_requests.where("kind = 'erase'")
     first = {r.table_name: r for r in requests.erase_users(spark, small).collect()}
-    again = requests.erase_users(spark, current_version(spark, "erased_tables"), users=asked).collect()
+    again = requests.erase_users(spark, current_version(spark, "erased_tables", small), users=asked).collect()
     assert list(first) == USER_TABLES and sum(r.n_removed for r in first.values()) > 0
     for r in again:
         assert (r.n_users, r.n_removed, r.n_kept) == (0, 0, first[r.table_name].n_kept)
@@ -43,12 +43,20 @@ def test_erased_users_stay_erased(spark, small):
 
 def test_built_tables_serve_other_jobs(spark, small):
     summary = analytics.build_tables_from_files(spark, small)
-    built = current_version(spark, "built_tables")
+    built = current_version(spark, "built_tables", small)
     averages = {r.movie_id: r.average_rating for r in analytics.average_ratings(spark, built).collect()}
     expected = {r.movie_id: r.average_rating for r in summary.collect() if r.movie_id in averages}
     assert averages == expected and averages
 
 
+def test_tables_of_two_folders_stay_apart(spark, small, odd):
+    for folder in (small, odd):
+        analytics.top_movie_tiers(spark, folder)
+    for folder in (small, odd):
+        best = analytics.top_movies(spark, folder).first().movie_id
+        assert read_published(spark, "top_movie_tiers", folder).where("tier = 10 AND rank = 1").first().movie_id == best
+
+
 def test_command_line_takes_users_and_length(spark, small, tmp_path):
     user = TableFolder(spark, small).ratings.first().user_id
     main(["recommend_for_users", small, "--users", f"{user},{UNKNOWN_USER}", "--n", "2", "--write", f"{tmp_path}/out"])

@@ -122,11 +122,14 @@ def test_periodic_retrain_publishes_and_goes_on_from_there(spark, small):
     row = model_jobs.periodic_retrain(spark, small, params=params).first()
     assert row.previous_model == model_jobs.SERVING_MODEL
     assert row.published == (row.serving_model != row.previous_model)
-    assert current_version(spark, "recommendations") == row.recommendations_path
+    assert current_version(spark, "recommendations", small) == row.recommendations_path
     again = model_jobs.periodic_retrain(spark, small, params=params).first()
     assert again.previous_model == row.serving_model
     if row.published:
         assert abs(again.previous_rmse - row.candidate_rmse) < 1e-6
+    served = model_jobs.stored_model(spark, small, model_jobs.IN_SERVICE)
+    assert served.name == again.serving_model
+    assert model_jobs.evaluate_model(spark, small, model_jobs.IN_SERVICE).first().model_name == again.serving_model
     recs = spark.read.parquet(row.recommendations_path)
     assert recs.count() == row.n_recommendations > 0
     t = TableFolder(spark, small)
@@ -144,3 +147,37 @@ def test_save_model_copies_factors_under_a_generated_name(spark, small):
     assert model_jobs.load_model(spark, small, rec.model_name).collect() == [rec]
     assert (model_jobs.evaluate_model(spark, small, rec.model_name).first().rmse
             == pytest.approx(model_jobs.evaluate_model(spark, small).first().rmse))
+
+
+def test_retraining_replaces_a_stored_model(spark, small):
+    params = training.FitParams(rank=2, max_iter=2, reg=0.5)
+    runs = [model_jobs.fit_or_load(spark, small, "SVD_Model_retrained", params=params, retrain=again).first()
+            for again in (False, False, True)]
+    assert [r.trained for r in runs] == [True, False, True]
+    assert runs[0].created_at == runs[1].created_at < runs[2].created_at
+
+
+def test_new_users_are_served_and_kept(spark, small):
+    """Lists of users whom the model doesn't know, against the ridge solution in plain NumPy."""
+    from cinerank.operators.feed import merge_rating_feed
+
+    lists = model_jobs.recommend_new_users(spark, small).collect()
+    assert sorted(lists) == sorted(model_jobs.recommend_new_users(spark, small).collect())
+    t, model = TableFolder(spark, small), model_jobs.stored_model(spark, small)
+    known = {r.user_id for r in model.user_factors.collect()}
+    movies = {r.movie_id: (r.bias, np.array(r.features if r.features and None not in r.features and len(r.features) == 8 else [0] * 8, float))
+              for r in model.movie_factors.collect()}
+    ratings = {}
+    for r in merge_rating_feed(t.ratings, t.rating_feed).collect():
+        ratings.setdefault(r.user_id, []).append((r.movie_id, r.rating))
+    assert {r.user_id for r in lists} == ratings.keys() - known
+    none = (0.0, np.zeros(8))
+    for user in sorted(ratings.keys() - known)[:20]:
+        A = np.array([[1, *movies.get(m, none)[1]] for m, _ in ratings[user]])
+        y = np.array([v - model.global_mean - movies.get(m, none)[0] for m, v in ratings[user]])
+        x = np.linalg.solve(A.T @ A + 10 * np.eye(9), A.T @ y)
+        for r in (r for r in lists if r.user_id == user):
+            bias, q = movies.get(r.movie_id, none)
+            assert r.predicted_rating == pytest.approx(min(5, max(1, model.global_mean + x[0] + bias + x[1:] @ q)), abs=1e-9)
+    served = model_jobs.stored_model(spark, small, new_users=True).user_factors
+    assert {r.user_id for r in served.select("user_id").collect()} == known | (ratings.keys() - known)
