@@ -18,6 +18,8 @@ from cinerank.session import cut_lineage
 
 # HLL++ relative standard deviation: 1% keeps a 5% error bound at five standard deviations.
 DISTINCT_RSD = 0.01
+# Stored sketches have 2^14 counters: a standard error of 0.8%.
+SKETCH_BITS = 14
 # Greenwald-Khanna accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
@@ -41,6 +43,22 @@ def approx_daily_active_raters(ratings: DataFrame, rsd: float = DISTINCT_RSD) ->
     )
 
 
+def daily_rater_sketches(ratings: DataFrame) -> DataFrame:
+    """A mergeable sketch of each UTC day's users: ``source``, ``day`` and ``raters``. Rows without a time are left out."""
+    return (ratings.where(F.col("timestamp").isNotNull()).groupBy("source", utc_date_from_epoch("timestamp").alias("day"))
+            .agg(F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS)).alias("raters")))
+
+
+def rolling_active_raters(sketches: DataFrame) -> DataFrame:
+    """For each day with ratings, estimates of the distinct users of the 7 and 30 days that end with it, from daily
+    sketches. A sketch is merged into the 30 days that it counts for."""
+    age = F.datediff("on", "day")
+    return (sketches.withColumn("on", F.explode(F.sequence("day", F.date_add("day", 29)))).groupBy(F.col("on").alias("day"))
+            .agg(F.hll_sketch_estimate(F.hll_union_agg(F.when(age < 7, F.col("raters")))).alias("users_7"),
+                 F.hll_sketch_estimate(F.hll_union_agg("raters")).alias("users_30"), F.min(age).alias("last"))
+            .where("last = 0").drop("last"))
+
+
 def approx_movie_median_rating(movies: DataFrame, ratings: DataFrame,
                                accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Exact count and an approximate median of each rated catalogue movie's ratings."""

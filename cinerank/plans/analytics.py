@@ -7,6 +7,8 @@ back, so the result is what consumers of the table will see.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,6 +113,27 @@ def release_year_average_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.release_year_average_ratings(t.movies, t.ratings)
 
 
+def approx_rolling_active_raters(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate weekly and monthly active raters for every day, from stored daily sketches.
+
+    Sketches are kept by input file. A run reads only files that are new or have changed, and leaves out the
+    sketches of files that are gone."""
+    file = F.col("_metadata.file_path")
+    state = F.concat_ws(":", file, F.unix_millis("_metadata.file_modification_time"), F.col("_metadata.file_size"))
+    ratings = _t(spark, folder).ratings.select("user_id", "timestamp", file.alias("file"), state.alias("source"))
+    files = {r.source: r.file for r in ratings.select("file", "source").distinct().collect()}  # reads no column of the files
+    stored = session.current_version(spark, "daily_rater_sketches", folder)
+    known = spark.read.parquet(stored) if stored else None
+    done = {r.source for r in known.select("source").distinct().collect()} if stored else set()
+    if not stored or done != set(files):
+        new = [files[source] for source in files if source not in done]
+        sketches = approx.daily_rater_sketches(ratings.where(F.col("file").isin(new)))
+        if stored:
+            sketches = sketches.unionByName(known.where(F.col("source").isin(list(files))))
+        known = spark.read.parquet(publish_table(sketches, "daily_rater_sketches", folder))
+    return approx.rolling_active_raters(known)
+
+
 def rating_volume_subtotals(spark: SparkSession, folder: str) -> DataFrame:
     """Rating volume and mean by genre, release year and month, with all subtotals."""
     t = _t(spark, folder)
@@ -349,11 +372,12 @@ def build_tables_from_files(spark: SparkSession, folder: str) -> DataFrame:
     return delimited.summarise_per_movie(built.movies, built.ratings)
 
 
-def unrated_movies(spark: SparkSession, folder: str) -> DataFrame:
-    """For every user, the catalogue movies they have not rated."""
+def unrated_movies(spark: SparkSession, folder: str, users: Iterable[int] | None = None) -> DataFrame:
+    """For every user, or for ``users`` only, the catalogue movies they have not rated."""
     from cinerank.model.scoring import unrated_movies as _unrated
     t = _t(spark, folder)
-    return _unrated(t.ratings, t.movies)
+    asked = None if users is None else spark.createDataFrame([(int(u),) for u in users], "user_id BIGINT")
+    return _unrated(t.ratings, t.movies, asked)
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
