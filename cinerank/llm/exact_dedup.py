@@ -2,8 +2,8 @@
 
 A text is cut where its own content says so, at the first sentence or line end after a least length.
 Each chunk gets a short identifier, checked over the whole corpus to stand for one chunk only, and a
-document becomes its ordered list of identifiers. Lists are a hundredth of the text, so documents are
-compared and grouped without moving the text itself.
+document becomes its ordered list of identifiers. Two texts are identical exactly if their lists are. Lists
+are a hundredth of the text, so documents are compared and grouped without moving the text itself.
 """
 
 from __future__ import annotations
@@ -17,7 +17,24 @@ from cinerank.llm.tables import ascii_lower, respread, stored
 CHUNK = r"(?s).{1024,8190}?[\n.]|.{1,8191}"
 
 
-def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def chunk_recipes(docs: DataFrame, id_bits: int = 64) -> DataFrame:
+    """``docs`` (``text`` and other columns) with ``recipe``, the text's list of chunk identifiers, in place of the text.
+
+    An identifier has ``id_bits`` bits. Where it would stand for several chunks of the corpus, those chunks are
+    listed by another 64 bits of their digests instead; with 64 bits that happens to a handful of chunks in any
+    corpus, about n^2 / 2^65 of n."""
+    digests = F.transform(F.regexp_extract_all("text", F.lit(CHUNK), F.lit(0)), lambda c: F.sha2(c, 256))
+    chunks = F.transform(digests, lambda d: F.struct(
+        F.shiftrightunsigned(F.xxhash64(d), 64 - id_bits).alias("id"), F.xxhash64(F.lit(1), d).alias("check")))
+    cut = stored(docs.withColumn("chunks", chunks).drop("text"), "chunk-recipes")
+    ambiguous = (cut.select(F.explode("chunks").alias("c")).select("c.id", "c.check")
+                 .groupBy("id").agg(F.min("check").alias("low"), F.max("check").alias("high"))
+                 .where("low <> high").agg(F.collect_list("id")).scalar())
+    return cut.withColumn("ambiguous", ambiguous).withColumn("recipe", F.transform("chunks", lambda c: F.when(
+        F.array_contains("ambiguous", c["id"]), c["check"]).otherwise(c["id"]))).drop("chunks", "ambiguous")
+
+
+def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", id_bits: int = 64) -> DataFrame:
     """Group documents whose texts are identical after lower-casing A-Z.
 
     One row for each row of ``docs``: ``doc_id``, ``keep_id`` (the largest doc_id of its group),
@@ -26,25 +43,10 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     doc_id is never the one to stay unless all of its group are NULL. Other columns are not read.
     """
     lowered = docs.select(F.col(doc_id).alias("doc_id"), ascii_lower(F.coalesce(F.col(text), F.lit(""))).alias("text"))
-    recipes = stored(lowered.select(
-        "doc_id", F.sha2("text", 256).alias("text_sha256"),
-        F.transform(F.regexp_extract_all("text", F.lit(CHUNK), F.lit(0)),
-                    lambda c: F.struct(F.xxhash64(c).alias("id"), F.xxhash64(F.lit(1), c).alias("check"))).alias("chunks"),
-    ), "chunk-recipes")
-    # Identifiers that stand for two chunks: n^2 / 2^65 of n chunks, so a handful in any corpus.
-    ambiguous = (recipes.select(F.explode("chunks").alias("c")).select("c.id", "c.check")
-                 .groupBy("id").agg(F.min("check").alias("low"), F.max("check").alias("high"))
-                 .where("low <> high").agg(F.collect_list("id")).scalar())
-    listed = (recipes.withColumn("ambiguous", ambiguous)
-              .withColumn("recipe", F.transform("chunks", lambda c: F.when(
-                  F.array_contains("ambiguous", c["id"]), c["check"]).otherwise(c["id"])))
-              .select("doc_id", "text_sha256", "recipe"))
-    # The digest, needed in the result anyway, confirms each match of two lists.
-    groups = (listed.groupBy("recipe", "text_sha256")
-              .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-              .where("group_size > 1")
-              .select(respread(F.col("text_sha256")).alias("group"), "keep_id", "group_size"))
-    return (listed.withColumn("group", respread(F.col("text_sha256"))).join(groups, "group", "left")
+    listed = chunk_recipes(lowered.withColumn("text_sha256", F.sha2("text", 256)), id_bits)
+    groups = (listed.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+              .where("group_size > 1").select(respread(F.col("recipe")).alias("group"), "keep_id", "group_size"))
+    return (listed.withColumn("group", respread(F.col("recipe"))).join(groups, "group", "left")
             .select("doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"),
                     F.coalesce("group_size", F.lit(1)).alias("group_size"), "text_sha256")
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),

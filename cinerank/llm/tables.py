@@ -38,7 +38,7 @@ def ascii_lower(text: Column) -> Column:
 
 
 def respread(key: Column) -> Column:
-    """A one-to-one image of a text key, for joining to a table that was grouped by that key.
+    """A one-to-one image of a text or list, for joining to a table that was grouped by that key.
 
     Grouped rows already lie partitioned by the key, so a join on the key itself would reuse that
     layout and leave a hot key's rows in one task. A join on the image shuffles both sides, and

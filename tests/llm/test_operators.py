@@ -68,6 +68,8 @@ def test_exact_duplicates(docs, rows, none):
                 for t, ids in groups.items() for i in ids}
     assert {tuple(r) for r in exact_dedup.exact_duplicates(docs).collect()} == expected
     assert exact_dedup.exact_duplicates(none).count() == 0
+    # Identifiers of three bits stand for many chunks each, and those chunks still stay apart.
+    assert {tuple(r) for r in exact_dedup.exact_duplicates(docs, id_bits=3).collect()} == expected
     kept = exact_dedup.drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {max(ids) for ids in groups.values()}
@@ -75,6 +77,15 @@ def test_exact_duplicates(docs, rows, none):
     assert exact_dedup.drop_exact_duplicates(docs.unionByName(docs)).count() == len(groups)
 
 
+def test_chunk_lists_decide_about_long_texts(spark):
+    """Texts of the same chunks in another order, or with one of many chunks changed, are not copies."""
+    parts = [f"{k} {'word ' * 300}end." for k in range(6)]
+    texts = ["".join(parts), "".join(parts[::-1]), "".join(parts), "".join(parts[:5]) + parts[5].replace("end", "END"),
+             "".join(parts[:3] + ["x"] + parts[3:]), "".join(parts[:5])]
+    found = exact_dedup.exact_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), id_bits=2)
+    assert {r.doc_id: r.keep_id for r in found.collect()} == {0: 3, 1: 1, 2: 3, 3: 3, 4: 4, 5: 5}
+
+
 def test_near_duplicates(docs, rows, none):
     sets = {}
     for i, text, *_ in rows:
