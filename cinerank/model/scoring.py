@@ -10,7 +10,7 @@ Two paths share one formula:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions.columns import (RATING_MAX, RATING_MIN, clip_rating, dot_or_zero, title_or_unknown,
@@ -144,6 +144,48 @@ def with_titles(recs: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def compare_lists(users: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per user, how far the recommendations ``new`` differ from ``old``: ``n_old`` and ``n_new`` movies, ``n_kept`` in
+    both, and ``same_first``, whether both begin with the same movie. Users without a list have zeros and false."""
+    both = (old.select("user_id", "movie_id", "rank", F.lit(False).alias("new"))
+            .unionByName(new.select("user_id", "movie_id", "rank", F.lit(True).alias("new"))))
+    movies = {name: F.collect_list(F.when(side, F.col("movie_id"))).alias(name) for name, side in (("old", ~F.col("new")), ("new_", F.col("new")))}
+    first = {name: F.max(F.when(side & (F.col("rank") == 1), F.col("movie_id"))).alias(name)
+             for name, side in (("first_old", ~F.col("new")), ("first_new", F.col("new")))}
+    lists = both.groupBy("user_id").agg(*movies.values(), *first.values())
+
+    def size(movies: Column | str) -> Column:
+        return F.coalesce(F.size(movies), F.lit(0)).cast("long")
+
+    return users.select("user_id").distinct().join(lists, "user_id", "left").select(
+        "user_id", size("old").alias("n_old"), size("new_").alias("n_new"), size(F.array_intersect("old", "new_")).alias("n_kept"),
+        F.coalesce(F.col("first_old") == F.col("first_new"), F.lit(False)).alias("same_first"))
+
+
+def recommendation_uptake(requests: DataFrame, recs: DataFrame, events: DataFrame) -> DataFrame:
+    """Per request for recommendations, what its user rated afterwards: number and mean rating of listed movies
+    (``n_listed_rated``, ``average_listed``) and of all others (``n_other_rated``, ``average_other``), beside the length
+    of the list (``n_listed``).
+
+    Of several later ratings of a movie the first counts, and a rating counts for every earlier request. Requests
+    without a list or later ratings keep their row."""
+    asked = requests.where((F.col("kind") == "recommend") & F.col("user_id").isNotNull()).select("request_id", "user_id", "requested_at")
+    rated = events.where(F.col("rating").isNotNull()).select("user_id", "movie_id", "event_time", "event_id", "rating")
+    first = (asked.join(rated, "user_id").where(F.col("event_time") > F.col("requested_at"))
+             .groupBy("request_id", "user_id", "movie_id").agg(F.min(F.struct("event_time", "event_id", "rating"))["rating"].alias("rating")))
+    listed = recs.select("user_id", "movie_id", F.lit(True).alias("listed"))
+    marked = first.join(listed, ["user_id", "movie_id"], "left").withColumn("listed", F.coalesce("listed", F.lit(False)))
+
+    def outcome(name: str, chosen: Column) -> list[Column]:
+        return [F.count_if(chosen).alias(f"n_{name}_rated"), F.avg(F.when(chosen, F.col("rating"))).alias(f"average_{name}")]
+
+    later = marked.groupBy("request_id").agg(*outcome("listed", F.col("listed")), *outcome("other", ~F.col("listed")))
+    lengths = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_listed"))
+    return asked.join(lengths, "user_id", "left").join(later, "request_id", "left").select(
+        "request_id", "user_id", *[F.coalesce(n, F.lit(0)).alias(n) for n in ("n_listed", "n_listed_rated")], "average_listed",
+        F.coalesce("n_other_rated", F.lit(0)).alias("n_other_rated"), "average_other")
+
+
 def unrated_movies(ratings: DataFrame, movies: DataFrame, users: DataFrame | None = None,
                    block: int = CATALOG_PART) -> DataFrame:
     """For every user with ratings, the catalogue movies they have not rated (a NULL rating counts as
@@ -174,11 +216,16 @@ WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = u.user_id AND r.movi
 
 def _model_ctes(model_name: str) -> str:
     """CTEs ``mu``, ``uf``, ``mf`` and the macro-like ``score`` expression inputs for one model."""
+    return _ctes_of(f"'{model_name}'")
+
+
+def _ctes_of(model: str) -> str:
+    """The same for the model that the SQL expression ``model`` names."""
     return f"""
-mu AS (SELECT global_mean AS mu FROM model_registry WHERE model_name = '{model_name}'
+mu AS (SELECT global_mean AS mu FROM model_registry WHERE model_name = {model}
        ORDER BY created_at DESC LIMIT 1),
-uf AS (SELECT DISTINCT user_id, bias, features FROM user_factors WHERE model_name = '{model_name}'),
-mf AS (SELECT DISTINCT movie_id, bias, features FROM movie_factors WHERE model_name = '{model_name}')"""
+uf AS (SELECT DISTINCT user_id, bias, features FROM user_factors WHERE model_name = {model}),
+mf AS (SELECT DISTINCT movie_id, bias, features FROM movie_factors WHERE model_name = {model})"""
 
 
 # raw = ((mu + b_u) + b_i) + dot, the dot product summed term by term in double precision.
@@ -225,9 +272,9 @@ SELECT '{SERVING_MODEL_NAME}' AS model_name, count(*) AS n, sqrt(avg((est - rati
 """
 
 
-def _recommend_sql(users_sql: str, seen_sql: str, n: int = DEFAULT_N) -> str:
+def _recommend_sql(users_sql: str, seen_sql: str, n: int = DEFAULT_N, model: str = f"'{SERVING_MODEL_NAME}'") -> str:
     return f"""
-WITH {_model_ctes(SERVING_MODEL_NAME)},
+WITH {_ctes_of(model)},
 users AS ({users_sql}),
 seen AS ({seen_sql}),
 cand AS (SELECT us.user_id, mv.movie_id, mv.title FROM users us CROSS JOIN movies mv
@@ -269,6 +316,46 @@ RECOMMEND_ALL_USERS_SQL = _recommend_sql(
     "SELECT DISTINCT user_id FROM ratings",
     "SELECT DISTINCT user_id, movie_id FROM ratings WHERE movie_id IS NOT NULL")
 
+RECOMMENDATION_UPTAKE_SQL = f"""
+WITH rec AS ({RECOMMEND_FOR_USERS_SQL}),
+q AS (SELECT request_id, user_id, requested_at FROM user_requests WHERE kind = 'recommend' AND user_id IS NOT NULL),
+e AS (SELECT q.request_id, q.user_id, f.movie_id, f.rating
+      FROM q JOIN (SELECT DISTINCT * FROM rating_feed WHERE rating IS NOT NULL) f
+        ON f.user_id = q.user_id AND f.event_time > q.requested_at
+      QUALIFY row_number() OVER (PARTITION BY q.request_id, f.movie_id ORDER BY f.event_time, f.event_id) = 1),
+l AS (SELECT e.request_id, e.rating, rec.movie_id IS NOT NULL AS listed
+      FROM e LEFT JOIN rec ON rec.user_id = e.user_id AND rec.movie_id = e.movie_id)
+SELECT q.request_id, q.user_id, (SELECT count(*) FROM rec WHERE rec.user_id = q.user_id) AS n_listed,
+       count(l.rating) FILTER (WHERE l.listed) AS n_listed_rated, avg(l.rating) FILTER (WHERE l.listed) AS average_listed,
+       count(l.rating) FILTER (WHERE NOT l.listed) AS n_other_rated, avg(l.rating) FILTER (WHERE NOT l.listed) AS average_other
+FROM q LEFT JOIN l ON l.request_id = q.request_id GROUP BY q.request_id, q.user_id
+"""
+
+
+def _lists_of_complete_model(place: int) -> str:
+    """Everyone's recommendations by the complete model in this place, the latest being 1."""
+    return _recommend_sql("SELECT DISTINCT user_id FROM ratings",
+                          "SELECT DISTINCT user_id, movie_id FROM ratings WHERE movie_id IS NOT NULL",
+                          model=f"(SELECT model_name FROM complete WHERE place = {place})")
+
+
+MODEL_SWITCH_IMPACT_SQL = f"""
+WITH complete AS (
+  SELECT model_name, row_number() OVER (ORDER BY max(created_at) DESC, model_name DESC) AS place FROM model_registry
+  WHERE model_name IN (SELECT model_name FROM user_factors) AND model_name IN (SELECT model_name FROM movie_factors)
+  GROUP BY model_name),
+n AS ({_lists_of_complete_model(1)}),
+o AS ({_lists_of_complete_model(2)}),
+j AS (SELECT coalesce(n.user_id, o.user_id) AS user_id, count(o.movie_id) AS n_old, count(n.movie_id) AS n_new,
+             count(*) FILTER (WHERE n.movie_id = o.movie_id) AS n_kept,
+             coalesce(bool_or(n.movie_id = o.movie_id AND n.rank = 1 AND o.rank = 1), false) AS same_first
+      FROM n FULL JOIN o ON n.user_id = o.user_id AND n.movie_id = o.movie_id GROUP BY 1)
+SELECT u.user_id, a.model_name AS old_model, b.model_name AS new_model, coalesce(n_old, 0) AS n_old,
+       coalesce(n_new, 0) AS n_new, coalesce(n_kept, 0) AS n_kept, coalesce(same_first, false) AS same_first
+FROM (SELECT DISTINCT user_id FROM ratings) u JOIN complete a ON a.place = 2 JOIN complete b ON b.place = 1
+LEFT JOIN j ON j.user_id = u.user_id
+"""
+
 RECOMMENDATION_COVERAGE_SQL = f"""
 WITH r AS ({RECOMMEND_ALL_USERS_SQL})
 SELECT movie_id, title, count(*) AS n_users,

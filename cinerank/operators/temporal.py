@@ -1,4 +1,5 @@
-"""Joins on time: the record in force at each event, and pairs of events close to each other."""
+"""Joins and sums on time: the record in force at each event, pairs of events close to each other, and what was known
+before each rating."""
 
 from __future__ import annotations
 
@@ -9,6 +10,7 @@ from cinerank.functions.columns import epoch_to_timestamp
 from cinerank.operators.feed import unique_events
 
 CLOSE_SECONDS = 60
+DAY_SECONDS = 86_400
 
 
 def as_of_join(events: DataFrame, records: DataFrame, event_time: str, record_time: str, slices: int | None = None) -> DataFrame:
@@ -77,3 +79,43 @@ p AS (SELECT x.user_id AS user_a, y.user_id AS user_b, x.movie_id, bool_or(x.rat
       GROUP BY ALL)
 SELECT user_a, user_b, count(*) AS n_movies, count(*) FILTER (WHERE same) AS n_same_rating FROM p GROUP BY ALL
 """
+
+
+def point_in_time_features(ratings: DataFrame) -> DataFrame:
+    """Each complete rating with the number and mean of its user's and its movie's earlier ratings (``user_n``,
+    ``user_average``, ``movie_n``, ``movie_average``). Means are NULL where there are none.
+
+    Earlier means a smaller timestamp, so ratings of the same second don't see each other and later rows change
+    nothing. A movie's ratings are summed day by day, and each day starts with the totals of the days before it: no
+    task holds a popular movie's ratings."""
+    rows = (ratings.where(F.col("movie_id").isNotNull() & F.col("rating").isNotNull() & F.col("timestamp").isNotNull())
+            .select("user_id", "movie_id", "rating", "timestamp", F.floor(F.col("timestamp") / F.lit(DAY_SECONDS)).alias("day")))
+    total = F.sum("rating")
+
+    def earlier(*keys: str) -> Window:
+        return Window.partitionBy(*keys).orderBy("timestamp").rangeBetween(Window.unboundedPreceding, -1)
+
+    def average(total: str, n: str) -> Column:
+        return F.when(F.col(n) > 0, F.col(total) / F.col(n))
+
+    days = rows.groupBy("movie_id", "day").agg(F.count(F.lit(1)).alias("n"), total.alias("total"))
+    before = Window.partitionBy("movie_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("movie_id", "day", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("n", "total")])
+    by_movie = (rows.withColumn("n_today", F.count(F.lit(1)).over(earlier("movie_id", "day")))
+                .withColumn("total_today", F.coalesce(total.over(earlier("movie_id", "day")), F.lit(0)))
+                .join(carried, ["movie_id", "day"])
+                .select("user_id", "movie_id", "rating", "timestamp", (F.col("n_before") + F.col("n_today")).alias("movie_n"),
+                        (F.col("total_before") + F.col("total_today")).alias("movie_total")))
+    return (by_movie.withColumn("user_n", F.count(F.lit(1)).over(earlier("user_id")))
+            .withColumn("user_total", total.over(earlier("user_id")))
+            .select("user_id", "movie_id", "rating", "timestamp", "user_n", average("user_total", "user_n").alias("user_average"),
+                    "movie_n", average("movie_total", "movie_n").alias("movie_average")))
+
+
+POINT_IN_TIME_FEATURES_SQL = """
+SELECT user_id, movie_id, rating, timestamp, count(*) OVER u AS user_n, avg(rating) OVER u AS user_average,
+       count(*) OVER m AS movie_n, avg(rating) OVER m AS movie_average
+FROM ratings WHERE movie_id IS NOT NULL AND rating IS NOT NULL AND timestamp IS NOT NULL
+WINDOW u AS (PARTITION BY user_id ORDER BY timestamp RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       m AS (PARTITION BY movie_id ORDER BY timestamp RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""

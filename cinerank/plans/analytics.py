@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import affinity, approx, catalog, feed, quality, temporal, users
 from cinerank import session
-from cinerank.session import new_run_dir, publish_folder, publish_table
+from cinerank.session import new_run_dir, publish_bucketed, publish_folder, publish_table
 from cinerank.sources import tables
 from cinerank.sources.tables import TableFolder
 
@@ -302,6 +302,30 @@ def merge_rating_feed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(publish_table(merged, "merged_ratings", folder))
 
 
+PERIODS_ORDER = ["user_id", "movie_id", "valid_from"]
+
+
+def rating_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes every rating with the time during which it held, in buckets by user, and returns the table."""
+    t = _t(spark, folder)
+    periods = feed.rating_periods(t.ratings, t.rating_feed)
+    publish_bucketed(periods, "rating_periods", folder, "user_id", PERIODS_ORDER, t.ratings.count() + t.rating_feed.count())
+    return session.read_bucketed(spark, "rating_periods", folder, "user_id", PERIODS_ORDER)
+
+
+def ratings_as_of(spark: SparkSession, folder: str, moment: str) -> DataFrame:
+    """The ratings that held at ``moment`` (such as ``2026-12-01 00:00:00``), from the table of ``rating_periods``. Jobs
+    that group the result by user need no shuffle, unless they count distinct values of several columns."""
+    periods = session.read_bucketed(spark, "rating_periods", folder, "user_id", PERIODS_ORDER)
+    return feed.periods_as_of(periods, F.lit(moment).cast("timestamp"))
+
+
+def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes each rating with what was known about its user and movie just before it, to train on, and returns it."""
+    return spark.read.parquet(publish_table(temporal.point_in_time_features(_t(spark, folder).ratings),
+                                            "point_in_time_features", folder))
+
+
 # Approximate ------------------------------------------------------------------------------
 
 def approx_distinct_raters_per_movie(spark: SparkSession, folder: str) -> DataFrame:
@@ -382,4 +406,4 @@ def unrated_movies(spark: SparkSession, folder: str, users: Iterable[int] | None
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "affinity", "approx", "catalog", "feed", "quality", "users",
-    "new_run_dir", "publish_folder", "publish_table", "session", "tables", "TableFolder", "annotations"}]
+    "new_run_dir", "publish_bucketed", "publish_folder", "publish_table", "session", "tables", "TableFolder", "annotations"}]

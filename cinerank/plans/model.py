@@ -165,6 +165,24 @@ def score_feed_as_served(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.score_as_served(unique_events(t.rating_feed), t.model_registry, t.user_factors, t.movie_factors)
 
 
+def model_switch_impact(spark: SparkSession, folder: str, n: int = DEFAULT_N) -> DataFrame:
+    """How far each user's top-n would change if the newest complete model replaced the one before it. There are no
+    rows while fewer than two models are complete."""
+    t = _t(spark, folder)
+    names = complete_model_names(t.model_registry, t.user_factors, t.movie_factors)
+    newest = (latest_records(t.model_registry).join(names, "model_name", "left_semi")
+              .orderBy(F.desc("created_at"), F.desc("model_name")).limit(2).collect())
+    users = t.ratings.select("user_id").distinct()
+    if len(newest) == 2:
+        new, old = (scoring.recommend_for(users, t.ratings, t.movies, _model(t, r.model_name), n) for r in newest)
+        names = [r.model_name for r in newest]
+    else:
+        users, names = users.limit(0), ["", ""]
+        new = old = users.select("user_id", F.lit(0).alias("rank"), F.lit(0).alias("movie_id"))
+    return scoring.compare_lists(users, old, new).select(
+        "user_id", F.lit(names[1]).alias("old_model"), F.lit(names[0]).alias("new_model"), "n_old", "n_new", "n_kept", "same_first")
+
+
 def cold_start_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per complete stored model: distinct test pairs scored with a dot product, and those
     whose user or movie has no factor row - the cold-start share behind a model's error."""

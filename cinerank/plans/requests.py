@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cinerank.model import scoring
 from cinerank.operators import requests
+from cinerank.operators.feed import unique_events
 from cinerank.operators.users import user_ratings
 from cinerank.plans.model import DEFAULT_N, SERVING_MODEL, stored_model
 from cinerank.session import cut_lineage, publish_folder, publish_table
@@ -42,6 +43,14 @@ def recommend_for_users(spark: SparkSession, folder: str, users: Iterable[int] |
     return scoring.with_titles(recs, t.movies)
 
 
+def recommendation_uptake(spark: SparkSession, folder: str, n: int = DEFAULT_N, model_name: str = SERVING_MODEL) -> DataFrame:
+    """Per request for recommendations, how many of the listed movies the user went on to rate, and how well, next to
+    the other movies they rated."""
+    t = TableFolder(spark, folder)
+    recs = cut_lineage(recommend_for_users(spark, folder, n=n, model_name=model_name).select("user_id", "movie_id"))
+    return scoring.recommendation_uptake(t.user_requests, recs, unique_events(t.rating_feed))
+
+
 def erase_users(spark: SparkSession, folder: str, users: Iterable[int] | DataFrame | None = None) -> DataFrame:
     """Remove all data about users who asked for erasure, or about ``users``, and report rows per table.
 

@@ -23,6 +23,9 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+BUCKET_ROWS = 4_000_000  # in one file of a bucketed table
+MAX_BUCKETS = 100_000  # Spark's own limit
+
 
 def create_session(
     master: str | None = None,
@@ -119,6 +122,39 @@ def publish_table(df, name: str, folder: str = "") -> str:
     return path
 
 
+def publish_bucketed(df, name: str, folder: str, key: str, sort: list[str], rows: int) -> str:
+    """Publish ``df`` of about ``rows`` rows like ``publish_table``, in buckets by ``key``: all rows of a key lie in one
+    file, sorted by ``sort``, so that jobs that group or join by ``key`` need no shuffle (see ``read_bucketed``).
+
+    The number of buckets follows the number of rows and ends the version's name."""
+    spark = df.sparkSession
+    buckets = min(MAX_BUCKETS, max(spark.sparkContext.defaultParallelism, -(-rows // BUCKET_ROWS)))
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    path = f"{published_root(spark, name, folder)}/{stamp}-{uuid.uuid4().hex[:8]}-{buckets}"
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(*sort).format("parquet").option("path", path)
+     .saveAsTable(_catalog_name(name, path)))
+    return path
+
+
+def _catalog_name(name: str, path: str) -> str:
+    return f"{name}_{path.rsplit('/', 1)[1].replace('-', '_')}"
+
+
+def read_bucketed(spark: SparkSession, name: str, folder: str, key: str, sort: list[str]):
+    """The current content of a table that ``publish_bucketed`` wrote, with its buckets known to the planner.
+
+    Spark keeps a table's buckets in its catalogue only, so a session that didn't write the table enters it anew."""
+    path = current_version(spark, name, folder)
+    if path is None:
+        raise LookupError(f"no published version of {name}")
+    table = _catalog_name(name, path)
+    if not spark.catalog.tableExists(table):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+        spark.sql(f"CREATE TABLE `{table}` ({columns}) USING parquet CLUSTERED BY (`{key}`) "
+                  f"SORTED BY ({', '.join(f'`{c}`' for c in sort)}) INTO {path.rsplit('-', 1)[1]} BUCKETS LOCATION '{path}'")
+    return spark.table(table)
+
+
 def publish_folder(tables: dict, name: str, folder: str = "") -> str:
     """Publish several tables as one version, ``<version>/<table>.parquet``, that any job can take as its
     folder. The version becomes current once the last table is written."""
