@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.llm.tables import respread
+from cinerank.llm.tables import respread, stored
 
 BLOCK_TAGS = "address|article|aside|blockquote|body|br|dd|div|dl|dt|figure|footer|form|h[1-6]|head|header|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul"
 
@@ -51,13 +51,15 @@ def drop_site_lines(
 
     # A NULL line stands for the page itself, so one grouping gives both counts.
     counted = (split.select("site", F.explode(F.array_append(
-                   F.array_distinct(F.transform("lines", key)), F.lit(None))).alias("line"))
+                   F.transform(F.array_distinct("lines"), key), F.lit(None))).alias("line"))
                .groupBy("site", "line.a", "line.b").agg(F.count(F.lit(1)).alias("pages")))
     totals = counted.where("a IS NULL").select("site", F.col("pages").alias("total"))
-    boilerplate = (counted.where(F.col("a").isNotNull() & (F.col("pages") >= min_pages))
-                   .join(totals, "site").where(F.col("pages") > F.col("total") * max_share)
-                   .groupBy("site").agg(F.collect_list(F.struct("a", "b")).alias("dropped"))
-                   .select(respread(F.col("site")).alias("site_key"), "dropped"))
+    # Written first, so that Spark knows how short the list is before it plans how to join the pages: in most
+    # crawls it fits on every executor, and no page's text moves.
+    boilerplate = stored(counted.where(F.col("a").isNotNull() & (F.col("pages") >= min_pages))
+                         .join(totals, "site").where(F.col("pages") > F.col("total") * max_share)
+                         .groupBy("site").agg(F.collect_list(F.struct("a", "b")).alias("dropped"))
+                         .select(respread(F.col("site")).alias("site_key"), "dropped"), "site-lines")
     joined = (split.withColumn("site_key", respread(F.col("site"))).join(boilerplate, "site_key", "left")
               .withColumn("kept", F.when(F.col("dropped").isNull(), F.col("lines")).otherwise(
                   F.filter("lines", lambda line: ~F.array_contains("dropped", key(line))))))

@@ -350,3 +350,24 @@ def test_rows_without_an_id_of_their_own_are_judged_alone(spark):
     assert noise not in kept and len(kept) == len(clean) + 2
     items = spark.createDataFrame([(1, item)], "item_id int, text string")
     assert sorted(r.text for r in decontaminate.drop_contaminated(docs, items).collect()) == sorted([*clean, noise, noise])
+
+
+def test_site_lines_of_odd_pages(spark):
+    """Made-up pages against a plain count: repeated rows, a very long page, and columns named like the result's."""
+    rng = random.Random(10)
+    pages = [(i % 150, rng.choice(["s", "t", None, "hot", "hot", "hot"]), "\n".join(rng.choice("abcdefgh") * rng.randint(1, 3) for _ in range(9)))
+             for i in range(200)] + [(500, "hot", "\n".join(f"line {k % 70_000}" for k in range(80_000)))]
+    pages += pages[:20]
+    schema = "page_id int, host string, text string, lines string, site string, dropped int, kept int"
+    table = spark.createDataFrame([(*p, "x", "y", 1, 2) for p in pages], schema).repartition(4)
+    totals, holding = Counter(host for _, host, _ in pages), Counter()
+    for _, host, text in pages:
+        holding.update((host, line) for line in set(text.split("\n")))
+    expected = Counter()
+    for i, host, text in pages:
+        kept = [x for x in text.split("\n") if not (holding[host, x] >= 3 and holding[host, x] > 0.3 * totals[host])]
+        expected[i, host, text.count("\n") + 1, text.count("\n") + 1 - len(kept), "\n".join(kept)] += 1
+    found = line_dedup.drop_site_lines(table, "page_id", table.host, line_dedup.text_lines(table.text), max_share=0.3)
+    assert Counter(map(tuple, found.collect())) == expected
+    assert "Exchange hashpartitioning(site_key" not in found._jdf.queryExecution().executedPlan().toString()
+    assert line_dedup.drop_site_lines(table.limit(0), "page_id", table.host, line_dedup.text_lines(table.text)).count() == 0
