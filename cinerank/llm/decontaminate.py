@@ -22,6 +22,7 @@ from cinerank.llm.words import Words, run_hash, split_words, text_slices, withou
 
 PIECE_WORDS = 5  # the least length of a piece, so that chance hits are rare
 ITEMS_PER_SCAN = 50_000
+LEAST_WORDS = 4  # of an item; shorter ones occur in any text
 
 
 def error_budget(words: int, error_rate: float) -> int:
@@ -67,7 +68,7 @@ class ItemIndex:
         pieces: dict[int, list[tuple[int, int, int]]] = {}
         for item, (own, budget) in enumerate(zip(self.words, self.budgets)):
             length = min(PIECE_WORDS, len(own))
-            for piece in range(budget + 1 if length else 0):
+            for piece in range(budget + 1 if len(own) >= LEAST_WORDS else 0):
                 at = piece * len(own) // (budget + 1)
                 key = int(run_hash([np.array([h], np.uint64) for h in own[at:at + length]])[0])
                 pieces.setdefault(length, []).append((key, item, at))
@@ -116,7 +117,7 @@ def find_benchmark_items(
     piece gets shorter than PIECE_WORDS. Words are compared without regard to the case of A-Z and to
     punctuation before and after them.
 
-    NULL and empty texts hold nothing, and items without words are nowhere found. Rows that repeat a
+    NULL and empty texts hold nothing, and items of fewer than LEAST_WORDS words are nowhere found. Rows that repeat a
     document, and items that repeat, are found each. Other columns are not read. The benchmark goes
     to the executors in blocks of ITEMS_PER_SCAN items, each with a pass over the documents."""
     spark = docs.sparkSession
