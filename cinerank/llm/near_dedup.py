@@ -177,8 +177,11 @@ def _verified_links(texts: DataFrame, families: DataFrame, percent: int, id_type
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicates`` keeps, one document of each component, with all
-    their columns."""
-    gone = stored(near_duplicates(docs, doc_id=doc_id, text=text, **options).where("NOT kept")
+    """One document of each component of near-duplicates, with all its columns, and all documents without any.
+
+    Rows that share an id, or have none, are documents of their own; those that repeat the text too stay or go
+    together."""
+    key = F.xxhash64(doc_id, text)
+    gone = stored(near_duplicates(docs.select(key.alias("__row"), text), doc_id="__row", text=text, **options).where("NOT kept")
                   .select(F.col("doc_id").alias("__gone")), "near-duplicates")
-    return docs.join(gone, F.col(doc_id) == F.col("__gone"), "left_anti")
+    return docs.join(gone, key == F.col("__gone"), "left_anti")
