@@ -49,14 +49,12 @@ def drop_site_lines(
     def key(line: Column) -> Column:
         return F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.lit(1), line).alias("b"))
 
-    # A NULL line stands for the page itself, so one grouping gives both counts.
-    counted = (split.select("site", F.explode(F.array_append(
-                   F.transform(F.array_distinct("lines"), key), F.lit(None))).alias("line"))
+    counted = (split.select("site", F.explode(F.transform(F.array_distinct("lines"), key)).alias("line"))
                .groupBy("site", "line.a", "line.b").agg(F.count(F.lit(1)).alias("pages")))
-    totals = counted.where("a IS NULL").select("site", F.col("pages").alias("total"))
+    totals = split.groupBy("site").agg(F.count(F.lit(1)).alias("total"))  # reads no page's text
     # Written first, so that Spark knows how short the list is before it plans how to join the pages: in most
     # crawls it fits on every executor, and no page's text moves.
-    boilerplate = stored(counted.where(F.col("a").isNotNull() & (F.col("pages") >= min_pages))
+    boilerplate = stored(counted.where(F.col("pages") >= min_pages)
                          .join(totals, "site").where(F.col("pages") > F.col("total") * max_share)
                          .groupBy("site").agg(F.collect_list(F.struct("a", "b")).alias("dropped"))
                          .select(respread(F.col("site")).alias("site_key"), "dropped"), "site-lines")
