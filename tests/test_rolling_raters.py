@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import shutil
 
+from pyspark.sql import functions as F
+
+from cinerank.model import scoring
 from cinerank.plans import analytics
 from cinerank.session import current_version
 
@@ -38,3 +41,12 @@ def test_unrated_movies_of_requested_users(spark, small):
     user = every.first().user_id
     some = analytics.unrated_movies(spark, small, users=[user, 987_654_321_987])
     assert sorted(some.collect()) == sorted(every.where(every.user_id == user).collect())
+
+
+def test_unrated_movies_take_little_space(spark, tmp_path):
+    """A table of the pairs holds well under a byte for each, as the same ids recur from user to user."""
+    ratings = spark.range(1, 801).select((F.col("id") * 7919).alias("user_id"), (F.col("id") % 3000).alias("movie_id"))
+    out = scoring.unrated_movies(ratings, spark.range(3000).withColumnRenamed("id", "movie_id"))
+    out.write.parquet(f"{tmp_path}/unrated")
+    assert spark.read.parquet(f"{tmp_path}/unrated").distinct().count() == 800 * 2999
+    assert sum(f.stat().st_size for f in (tmp_path / "unrated").glob("*.parquet")) < 0.5 * 800 * 2999
