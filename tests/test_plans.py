@@ -43,3 +43,8 @@ def test_scans_are_pruned_and_filtered(spark, small):
     plan = _plan(model.score_pairs(spark, small))
     factor_scans = [line for line in plan.splitlines() if "factors.parquet" in line]
     assert factor_scans and all("EqualTo(model_name,SVD_Model_20261201_020000)" in line for line in factor_scans)
+
+
+def test_activity_multiplies_no_rows(spark, small):
+    """Two distinct counts per user, without a copy of each rating for each of them."""
+    assert "Expand" not in _plan(analytics.user_activity_stats(spark, small))
