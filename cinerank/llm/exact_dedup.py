@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.llm.tables import ascii_lower, respread, stored
+from cinerank.llm.tables import ascii_lower, respread, sent_if_few, stored
 
 # 1024 to 8191 characters up to a line or sentence end, or what is left.
 CHUNK = r"(?s).{1024,8190}?[\n.]|.{1,8191}"
@@ -60,8 +60,7 @@ def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     groups = stored(exact_duplicates(docs, doc_id, text), "exact-duplicates")
     dropped = groups.where("NOT kept").select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__digest"))
     if groups.groupBy("doc_id").count().where("count > 1").isEmpty():
-        # Ids alone, in a table of their own: small, and Spark knows its size when it chooses how to join.
-        gone = stored(dropped.select("__id"), "dropped-copies")
+        gone = sent_if_few(stored(dropped.select("__id"), "dropped-copies"))
         return docs.join(gone, F.col(doc_id).eqNullSafe(F.col("__id")), "left_anti")
     gone = stored(dropped, "dropped-copies")
     digest = F.sha2(ascii_lower(F.coalesce(F.col(text), F.lit(""))), 256)

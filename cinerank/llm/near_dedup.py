@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.llm.components import connected_components
-from cinerank.llm.tables import stored
+from cinerank.llm.tables import sent_if_few, stored
 from cinerank.llm.words import mixed, run_hash, split_words, text_slices, word_runs
 
 SHINGLE_WORDS = 5
@@ -184,4 +184,4 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     key = F.xxhash64(doc_id, text)
     gone = stored(near_duplicates(docs.select(key.alias("__row"), text), doc_id="__row", text=text, **options).where("NOT kept")
                   .select(F.col("doc_id").alias("__gone")), "near-duplicates")
-    return docs.join(gone, key == F.col("__gone"), "left_anti")
+    return docs.join(sent_if_few(gone), key == F.col("__gone"), "left_anti")

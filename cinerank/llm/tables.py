@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinerank.session import new_run_dir
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+SENT_ROWS = 2_000_000
 # A word is a run of characters other than space, tab, line feed, vertical tab, form feed, return.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -26,6 +27,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent_if_few(ids: DataFrame) -> DataFrame:
+    """A stored table of ids for joining to documents: up to ``SENT_ROWS`` of them go to every executor, so that the
+    texts stay where they are."""
+    return F.broadcast(ids) if ids.count() <= SENT_ROWS else ids
+
+
 def row_key(text: str, *columns: str) -> Column:
     """What a decision about a row depends on: ``columns`` and a hash of ``text``. As a struct it also
     finds rows with NULLs in a join."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
-from cinerank.llm import decontaminate, near_dedup
+from cinerank.llm import decontaminate, exact_dedup, near_dedup
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -51,3 +51,18 @@ def test_an_item_of_one_word_is_no_leak(spark):
     docs = spark.createDataFrame([(1, "the cat sat on the mat"), (2, "the dog")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "The"), (2, "on the mat"), (3, "sat on the mat")], "item_id int, text string")
     assert [(r.doc_id, r.item_id) for r in decontaminate.find_benchmark_items(docs, items).collect()] == [(1, 3)]
+
+
+def test_dropping_copies_leaves_texts_in_place(spark):
+    """However small the tables that Spark sends on its own account, the ids of dropped copies go to the texts."""
+    docs = spark.createDataFrame([(i, invented(i % 20)) for i in range(30)], "doc_id long, text string")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        for drop in (exact_dedup.drop_exact_duplicates, near_dedup.drop_near_duplicates):
+            left = drop(docs)
+            assert "SortMergeJoin" not in left._jdf.queryExecution().executedPlan().toString()
+            assert left.count() == 20
+    finally:
+        spark.conf.set(threshold, before)
