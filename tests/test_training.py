@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from cinerank.model import training
 from cinerank.model.factors import FactorModel, load_factor_model
 from cinerank.operators.feed import unique_events
 from cinerank.plans import model as model_jobs
+from cinerank.session import checkpoint_root
 from cinerank.sources.tables import TableFolder
 
 
@@ -181,3 +184,22 @@ def test_new_users_are_served_and_kept(spark, small):
             assert r.predicted_rating == pytest.approx(min(5, max(1, model.global_mean + x[0] + bias + x[1:] @ q)), abs=1e-9)
     served = model_jobs.stored_model(spark, small, new_users=True).user_factors
     assert {r.user_id for r in served.select("user_id").collect()} == known | (ratings.keys() - known)
+
+
+def _files_left(spark, job) -> list[str]:
+    root = Path(checkpoint_root(spark).removeprefix("file:")) / "cinerank"
+    return [str(f) for f in root.glob(f"{job}/*/**/*.parquet")]
+
+
+def test_cross_validation_keeps_no_tables(spark, small):
+    """Neither a fold's model nor what its fit has stored outlasts the fold."""
+    rows = training.cross_validate(TableFolder(spark, small).ratings_base, training.FitParams(rank=4, max_iter=2), folds=2).collect()
+    assert len(rows) == 2 and not any(_files_left(spark, job) for job in ("fold", "fit", "factor_model"))
+
+
+def test_settings_share_one_layout(spark, small, monkeypatch):
+    """A grid search lays the ratings out once, not for each setting."""
+    layouts, arrange = [], training.als.arrange
+    monkeypatch.setattr(training.als, "arrange", lambda *a: layouts.append(a) or arrange(*a))
+    rows = training.tune(TableFolder(spark, small).ratings_base, ranks=(2, 4), regs=(0.1, 0.5), max_iter=1).collect()
+    assert len(rows) == 4 and sum(r.chosen for r in rows) == 1 and len(layouts) == 1
