@@ -193,8 +193,12 @@ def _files_left(spark, job) -> list[str]:
 
 def test_cross_validation_keeps_no_tables(spark, small):
     """Neither a fold's model nor what its fit has stored outlasts the fold."""
+    def left():
+        return [sorted(_files_left(spark, job)) for job in ("fold", "fit", "factor_model")]
+
+    before = left()
     rows = training.cross_validate(TableFolder(spark, small).ratings_base, training.FitParams(rank=4, max_iter=2), folds=2).collect()
-    assert len(rows) == 2 and not any(_files_left(spark, job) for job in ("fold", "fit", "factor_model"))
+    assert len(rows) == 2 and left() == before
 
 
 def test_settings_share_one_layout(spark, small, monkeypatch):
