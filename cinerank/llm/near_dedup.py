@@ -169,7 +169,7 @@ def _verified_links(texts: DataFrame, families: DataFrame, percent: int, id_type
         return pa.table({"a": node.take(pa.array(pairs[:, 0])), "b": node.take(pa.array(pairs[:, 1]))})
 
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    cells = (texts.join(families, F.col("doc_id") == F.col("node")).withColumn("block", block)
+    cells = (texts.join(sent_if_few(families), F.col("doc_id") == F.col("node")).withColumn("block", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                      "block", "node", "text"))

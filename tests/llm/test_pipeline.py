@@ -66,3 +66,18 @@ def test_dropping_copies_leaves_texts_in_place(spark):
             assert left.count() == 20
     finally:
         spark.conf.set(threshold, before)
+
+
+def test_comparing_families_leaves_other_texts_in_place(spark):
+    """Only texts of a family travel to where it is compared, however small the tables that Spark sends on its own account."""
+    texts = spark.createDataFrame([(i, invented(i // 2)) for i in range(30)], "doc_id long, text string")
+    families = spark.createDataFrame([(4, 4, 1), (5, 4, 1)], "node long, family long, blocks long")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        links = near_dedup._verified_links(texts, families, 75, "bigint")
+        assert "SortMergeJoin" not in links._jdf.queryExecution().executedPlan().toString()
+        assert [{r.a, r.b} for r in links.collect()] == [{4, 5}]
+    finally:
+        spark.conf.set(threshold, before)
