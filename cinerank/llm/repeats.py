@@ -6,7 +6,8 @@ least hash. Every passage of 50 words holds one. Suffixes whose first run occurs
 others are sorted over the cluster, and each is compared with its neighbours and extended both ways.
 
 Neighbours share the most words after the run, but another suffix may share more before it. So what
-could still be repeated, given the words shared after the run, is counted by hash.
+could still be repeated, given the words shared after the run, is counted by hash: on the spot where all
+suffixes with that run are at hand, which leaves little to be counted over the cluster.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cinerank.llm.tables import stored
 from cinerank.llm.words import Words, mixed, run_hash, split_words, text_slices
+from cinerank.session import tidy_shuffles
 
 PASSAGE_WORDS = 50
 RUN_WORDS = 30
@@ -98,8 +100,9 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     suffixes = stored(texts.mapInArrow(select, f"doc_id {id_type}, run long"), "suffixes")
     repeated = suffixes.groupBy("run").count().where("count > 1").select(F.struct("run").alias("at"))
-    wanted = stored(suffixes.withColumn("at", F.struct("run")).join(repeated, "at", "left_semi")
-                    .groupBy(F.col("doc_id").alias("holder")).agg(F.collect_set("run").alias("runs")), "repeated-runs")
+    with tidy_shuffles(docs.sparkSession):
+        wanted = stored(suffixes.withColumn("at", F.struct("run")).join(repeated, "at", "left_semi")
+                        .groupBy(F.col("doc_id").alias("holder")).agg(F.collect_set("run").alias("runs")), "repeated-runs")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, starts in text_slices(batches, "text"):
@@ -119,9 +122,10 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     order = ["run", "after", "before", "doc_id", "place"]
     # Checkpointed rather than stored: the order of partitions and rows is the suffix array.
-    array = (texts.join(wanted, F.col("doc_id") == F.col("holder")).select("doc_id", "text", "runs")
-             .mapInArrow(describe, f"run long, after binary, before binary, doc_id {id_type}, place long")
-             .repartitionByRange(*order).sortWithinPartitions(*order).checkpoint())
+    with tidy_shuffles(docs.sparkSession):
+        array = (texts.join(wanted, F.col("doc_id") == F.col("holder")).select("doc_id", "text", "runs")
+                 .mapInArrow(describe, f"run long, after binary, before binary, doc_id {id_type}, place long")
+                 .repartitionByRange(*order).sortWithinPartitions(*order).checkpoint())
 
     def first_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,8 +144,9 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         carried = None
 
         def matches(rows: pa.Table, first: bool, last: bool) -> Iterator[pa.RecordBatch]:
-            """What neighbours share, and the passages to count of all rows between the outer two. Those of
-            an outer row are added, all of them, where it has no neighbour beyond to compare with."""
+            """What neighbours share, and what else is repeated of all rows between the outer two: without
+            ``passage`` if that is certain, else with the hash to count. An outer row's passages are added, all
+            of them, where it has no neighbour beyond to compare with."""
             run, place, ids = (rows.column(c).combine_chunks() for c in ("run", "place", "doc_id"))
             run, place = run.to_numpy(), place.to_numpy()
             equal = run[1:] == run[:-1]
@@ -160,10 +165,16 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             chosen[0] |= first
             chosen[-1] |= last
             at, before, passage = _passages_around(rows, chosen)
+            # A run that neither outer row has is complete, and so are the counts of its passages.
+            complete = (run[at] != run[0]) & (run[at] != run[-1])
+            _, which, count = np.unique(passage[complete], return_inverse=True, return_counts=True)
+            keep = ~complete
+            keep[complete] = count[which] > 1
+            at, before, passage, complete = at[keep], before[keep], passage[keep], complete[keep]
             start = place[at] - before
             yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(at)), pa.array(start), pa.array(start + PASSAGE_WORDS), pa.array(passage.view(np.int64))],
-                ["doc_id", "start", "end", "passage"])
+                [ids.take(pa.array(at)), pa.array(start), pa.array(start + PASSAGE_WORDS),
+                 pa.array(passage.view(np.int64), mask=complete)], ["doc_id", "start", "end", "passage"])
 
         for batch in batches:
             if len(batch):

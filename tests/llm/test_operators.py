@@ -146,6 +146,38 @@ def test_repeated_passages_with_many_partners(spark, parts):
     assert {r.doc_id: r.repeated_words for r in repeats.repeated_passages(table).collect()} == repeated_words(texts)
 
 
+def test_few_passages_are_left_to_count(spark, monkeypatch):
+    """Pairs of texts share 49 words: their passages are told apart where the pair is compared, not over the cluster."""
+    sizes = {}
+
+    def stored(df, name, write=repeats.stored):
+        sizes[name] = (table := write(df, name)).count()
+        return table
+
+    monkeypatch.setattr(repeats, "stored", stored)
+    texts = [(i, " ".join([*(f"a{i}n{k}" for k in range(30)), *(f"core{i // 2}n{k}" for k in range(49)), *(f"b{i}n{k}" for k in range(30))]))
+             for i in range(800)]
+    assert repeats.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).count() == 0
+    assert sizes["repeated-runs"] > 700 and sizes["matches"] < 700
+
+
+@pytest.mark.parametrize("size", [1, 3, 20])
+def test_repeated_passages_of_runs_in_several_batches(spark, size):
+    """Copies of a run that reach the comparison in different batches still count together."""
+    rng = random.Random(size)
+    texts = {i: " ".join([*(f"a{k}" for k in range(rng.randint(0, 24), 24)), *(f"core{i % 9}n{k}" for k in range(34)),
+                          *(f"b{k}" for k in range(rng.randint(0, 24))), *(f"x{i}n{k}" for k in range(30))]) for i in range(90)}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, size)
+    try:
+        found = {r.doc_id: r.repeated_words for r in repeats.repeated_passages(table).collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert found == repeated_words(texts) and found
+
+
 def test_benchmark_items_are_found_despite_edits(spark, docs, rows, none):
     item = rows[84][1].split()[42:92]
     changed = [w + "x" if k in (7, 30) else w for k, w in enumerate(item)]
